@@ -41,15 +41,18 @@ def passenger_means(df: DataFrame, by) -> DataFrame:
     return df.groupBy(*by).agg(F.avg("Passengers").alias("_mean_passengers"))
 
 
-def with_peak_flag(df: DataFrame, by=None, n_groups: int | None = None) -> DataFrame:
+def with_peak_flag(df: DataFrame, by=None, n_groups: int | None = None, means: DataFrame | None = None) -> DataFrame:
     """``Peak`` when Passengers is strictly above the mean load, else ``Off-Peak``.
 
     With ``by=None`` the mean is over the whole table (one row, always broadcast). With ``by``
     (the batch job uses ``['delivery_id']``) each group has its own mean, so files read
     together never share one; ``n_groups`` bounds the number of groups for the broadcast.
-    Equal or NULL passengers are Off-Peak; the hour of day plays no part.
+    Equal or NULL passengers are Off-Peak; the hour of day plays no part. ``means`` may carry
+    the per-group means (column ``_mean_passengers``) when they were computed already.
     """
-    if by is None:
+    if means is not None:
+        joined = lookup_join(df, means.select(*by, "_mean_passengers"), list(by), small_rows=n_groups)
+    elif by is None:
         mean = df.agg(F.avg("Passengers").alias("_mean_passengers"))
         joined = df.crossJoin(F.broadcast(mean))
     else:
@@ -65,6 +68,7 @@ def enrich(
     wrap_mode: str = "zero",
     bounds=(0, 10, 20),
     keep=("source_file", "delivery_id"),
+    means: DataFrame | None = None,
 ) -> DataFrame:
     """The whole 9 to 16 column enrichment; never adds or drops a row.
 
@@ -82,6 +86,6 @@ def enrich(
     base = base.withColumns(calendar_parts(F.col("Date"))).withColumn(
         "DelayCategory", delay_category("Delay", bounds)
     )
-    flagged = with_peak_flag(base, list(by) if by else None, n_groups)
+    flagged = with_peak_flag(base, list(by) if by else None, n_groups, means)
     extra = [c for c in keep if c in df.columns]
     return flagged.select(*ENRICHED_COLUMNS, *extra)

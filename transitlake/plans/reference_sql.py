@@ -387,3 +387,16 @@ INCREMENTAL_ROUTE_REPORT = ROUTE_ANALYSIS
 STREAM_ROUTE_RUNNING_TOTALS = """SELECT Route, count(*) AS trips, CAST(sum(Delay) AS BIGINT) AS delay_sum, count(Delay) AS delay_count,
        CAST(sum(Passengers) AS BIGINT) AS passengers_sum
 FROM trip_records GROUP BY Route"""
+
+CSV_SINK_INDEXED = f"""WITH {CURRENT}, {_enriched('cur')}
+SELECT source_file,
+       row_number() OVER (PARTITION BY source_file ORDER BY Date NULLS FIRST, DepartureTime NULLS FIRST,
+         ArrivalTime NULLS FIRST, Route NULLS FIRST, TransportType NULLS FIRST, Passengers NULLS FIRST,
+         DepartureStation NULLS FIRST, ArrivalStation NULLS FIRST, Delay NULLS FIRST) - 1 AS row_index,
+       Date, TransportType, Route, DepartureTime, ArrivalTime, Passengers, DepartureStation, ArrivalStation, Delay,
+       Duration_min, Year, Month, DayOfMonth, DayOfWeek, DelayCategory, PeakHour
+FROM enriched"""
+
+CSV_SINK_MONTHLY = f"""SELECT strftime({_d('Date')}, '%m_%Y') AS period, {_d('Date')} AS Date, TransportType, Route,
+       DepartureTime, ArrivalTime, Passengers, DepartureStation, ArrivalStation, Delay
+FROM trip_records"""
