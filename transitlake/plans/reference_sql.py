@@ -384,9 +384,6 @@ WHERE regexp_matches(source_file, 'rawTransportDataOf_01_2023\\.csv$')"""
 
 INCREMENTAL_ROUTE_REPORT = ROUTE_ANALYSIS
 
-STREAM_ROUTE_RUNNING_TOTALS = """SELECT Route, count(*) AS trips, CAST(sum(Delay) AS BIGINT) AS delay_sum, count(Delay) AS delay_count,
-       CAST(sum(Passengers) AS BIGINT) AS passengers_sum
-FROM trip_records GROUP BY Route"""
 
 CSV_SINK_INDEXED = f"""WITH {CURRENT}, {_enriched('cur')}
 SELECT source_file,
@@ -400,3 +397,6 @@ FROM enriched"""
 CSV_SINK_MONTHLY = f"""SELECT strftime({_d('Date')}, '%m_%Y') AS period, {_d('Date')} AS Date, TransportType, Route,
        DepartureTime, ArrivalTime, Passengers, DepartureStation, ArrivalStation, Delay
 FROM trip_records"""
+
+CSV_SINK_PER_FILE = SQL_VIEW
+PROCESSED_SCAN = SQL_VIEW
