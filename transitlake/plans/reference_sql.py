@@ -400,3 +400,24 @@ FROM trip_records"""
 
 CSV_SINK_PER_FILE = SQL_VIEW
 PROCESSED_SCAN = SQL_VIEW
+
+_EDGES = """edges AS (SELECT DISTINCT DepartureStation AS src, ArrivalStation AS dst FROM trip_records
+               WHERE DepartureStation IS NOT NULL AND ArrivalStation IS NOT NULL),
+nodes AS (SELECT DISTINCT s AS station FROM (SELECT DepartureStation AS s FROM trip_records
+          UNION ALL SELECT ArrivalStation FROM trip_records) WHERE s IS NOT NULL)"""
+
+STATION_NETWORK_COMPONENTS = f"""WITH RECURSIVE {_EDGES},
+und AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+reach(station, other) AS (
+  SELECT station, station FROM nodes
+  UNION
+  SELECT reach.station, und.dst FROM reach JOIN und ON und.src = reach.other)
+SELECT station, min(other) AS component, count(DISTINCT other) AS size FROM reach GROUP BY station"""
+
+STATION_HOPS_FROM = f"""WITH RECURSIVE {_EDGES},
+bfs(station, hops) AS (
+  SELECT station, 0 FROM nodes WHERE station = 'Station_1'
+  UNION
+  SELECT edges.dst, bfs.hops + 1 FROM bfs JOIN edges ON edges.src = bfs.station
+  WHERE bfs.hops < (SELECT count(*) FROM nodes))
+SELECT station, CAST(min(hops) AS INT) AS hops FROM bfs GROUP BY station"""

@@ -243,3 +243,36 @@ def run_history(spark: SparkSession, base: str) -> DataFrame:
 
 def redelivery_changes(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.redelivery_changes(load_trip_tables(spark, base))
+
+
+# Station network and learned models.
+
+
+def station_network_components(spark: SparkSession, base: str) -> DataFrame:
+    from transitlake.operators.graph import connected_components
+
+    return connected_components(load_trip_tables(spark, base).trips)
+
+
+def station_hops_from(spark: SparkSession, base: str, origin: str = "Station_1") -> DataFrame:
+    from transitlake.operators.graph import hops_from
+
+    return hops_from(load_trip_tables(spark, base).trips, origin)
+
+
+def route_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    from transitlake.operators.learn import route_clusters
+
+    return route_clusters(_current(spark, base)[1], k)
+
+
+def delay_class_classifier(spark: SparkSession, base: str) -> DataFrame:
+    from transitlake.operators.learn import delay_class_predictions
+
+    return delay_class_predictions(_current(spark, base)[1])
+
+
+def daily_ridership_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from transitlake.operators.learn import ridership_forecast
+
+    return ridership_forecast(_current(spark, base)[1])
