@@ -164,7 +164,10 @@ def redelivery_changes(tables: TripTables) -> DataFrame:
     from transitlake.schema import RAW_COLUMNS
 
     pairs = previous_delivery(tables.landed).where(F.col("previous_delivery_id").isNotNull())
-    counts = tables.trips.groupBy("delivery_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Only redelivered files take part: their lines are reduced before the wide aggregate.
+    involved = pairs.select("delivery_id").union(pairs.select(F.col("previous_delivery_id").alias("delivery_id")))
+    lines = lookup_join(tables.trips, involved.distinct(), "delivery_id", "left_semi", small_rows=tables.n_deliveries)
+    counts = lines.groupBy("delivery_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     after = lookup_join(
         counts, pairs.select("delivery_id", "previous_delivery_id"), "delivery_id", small_rows=tables.n_deliveries
     ).withColumnRenamed("n", "n_after")

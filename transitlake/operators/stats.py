@@ -71,19 +71,25 @@ def _duration(df: DataFrame) -> DataFrame:
 
 
 def duration_profile(df: DataFrame, keys) -> DataFrame:
-    """n, min, max, mean, lower median and negative count of trip durations per group."""
+    """n, min, max, mean, lower median and negative count of trip durations per group.
+
+    One scan reduces the trips to (group, duration, count) rows; every statistic, the median
+    included, is then computed from those few rows.
+    """
     d = _duration(df).where(F.col("_duration").isNotNull())
-    basic = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+    counts = d.groupBy(*keys, "_duration").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys).orderBy("_duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    cum = counts.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)})
+    target = F.floor((F.lit(50) * F.col("_n") + F.lit(99)) / F.lit(100))
+    return cum.groupBy(*keys).agg(
+        F.max("_n").alias("n"),
         F.min("_duration").alias("min_duration"),
         F.max("_duration").alias("max_duration"),
-        F.avg("_duration").alias("mean_duration"),
-        F.count_if(F.col("_duration") < 0).alias("n_negative"),
+        (F.sum(F.col("_duration") * F.col("_c")) / F.max("_n")).alias("mean_duration"),
+        F.coalesce(F.sum(F.when(F.col("_duration") < 0, F.col("_c"))), F.lit(0)).cast("bigint").alias("n_negative"),
+        F.min(F.when(F.col("_cum") >= target, F.col("_duration"))).alias("median_duration"),
     )
-    median = nearest_rank_quantiles(d, keys, "_duration", {"median_duration": 50}).drop("n")
-    cond = [basic[k].eqNullSafe(median[k]) for k in keys]
-    joined = basic.join(median, cond).select(*[basic[k] for k in keys], *[c for c in basic.columns if c not in keys], "median_duration")
-    return joined
 
 
 def duration_stats_by_type(df: DataFrame) -> DataFrame:

@@ -27,12 +27,13 @@ def _writer(df: DataFrame, fmt: str):
     return w
 
 
-def write_enriched(df: DataFrame, path: str, fmt: str = "csv", index_by=None, files_per_source: int = 4) -> None:
+def write_enriched(df: DataFrame, path: str, fmt: str = "csv", index_by=None, files_per_source: int | None = 4) -> None:
     """Write enriched trips as one output folder per ``source_file``.
 
     A rewrite of a file replaces only that file's folder. Rows are clustered by file, each file
     spread over at most ``files_per_source`` tasks, so a huge file is not written by one task
-    and a small one does not end up in hundreds of pieces. With ``index_by`` a leading 0-based
+    and a small one does not end up in hundreds of pieces. ``files_per_source=None`` skips that
+    shuffle, for input whose tasks already hold one file each (delivered CSV splits). With ``index_by`` a leading 0-based
     ``row_index`` numbers the rows of each file in that order.
     """
     cols = ENRICHED_COLUMNS
@@ -41,8 +42,9 @@ def write_enriched(df: DataFrame, path: str, fmt: str = "csv", index_by=None, fi
         df = df.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint"))
         cols = ["row_index"] + cols
     out = df.select(*cols, "source_file")
-    spread = F.pmod(F.xxhash64(*cols), F.lit(files_per_source))
-    out = out.repartition(F.col("source_file"), spread)
+    if files_per_source is not None:
+        spread = F.pmod(F.xxhash64(*cols), F.lit(files_per_source))
+        out = out.repartition(F.col("source_file"), spread)
     _writer(out, fmt).partitionBy("source_file").save(path)
 
 
