@@ -41,9 +41,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    A large input arrives in many splits and is left alone; a small one stored in a single row
+    group would otherwise do all per-row work in one task. Only the file splits are planned
+    here; no job runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_trip_tables(spark: SparkSession, base: str, with_log: bool = False) -> TripTables:
     """Open ``trip_records`` and ``landed_files`` (and ``ingest_log``) under ``base``."""
-    trips = read_table(spark, base, "trip_records").select("delivery_id", *RAW_COLUMNS)
+    trips = spread_small_input(read_table(spark, base, "trip_records").select("delivery_id", *RAW_COLUMNS))
     landed = read_table(spark, base, "landed_files").select(
         "delivery_id", "file_name", "landed_at", "declared_rows"
     )
