@@ -27,19 +27,42 @@ def _writer(df: DataFrame, fmt: str):
     return w
 
 
-def write_enriched(df: DataFrame, path: str, fmt: str = "csv", index_by=None, files_per_source: int | None = 4) -> None:
+def index_within(df: DataFrame, group: str, order_by, name: str = "row_index") -> DataFrame:
+    """Number the rows of each ``group`` 0, 1, 2, ... in ``order_by`` order (NULLs first).
+
+    A range-partitioned sort splits even a huge group over many tasks. Each task numbers its
+    own rows; the number of rows of each group in earlier tasks (a table of one row per task
+    and group) gives the offset. No group is ever gathered into one task.
+    """
+    from transitlake.plans.workspace import checkpoint_root
+
+    # Positions come from task ids, so the numbered sort is stored once and reused as stored.
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(group)] + [F.col(c).asc_nulls_first() for c in order_by]
+    ordered = df.orderBy(*keys).withColumns(
+        {"_task": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
+    ).checkpoint()
+    per_task = ordered.groupBy("_task", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # A sorted task holds a run of consecutive groups: the table has at most tasks + groups rows.
+    joined = ordered.join(F.broadcast(offsets.select("_task", group, "_offset", "_first")), ["_task", group])
+    index = (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
+    return joined.withColumn(name, index).drop("_task", "_pos", "_offset", "_first")
+
+
+def write_enriched(df: DataFrame, path: str, fmt: str = "csv", index_by=None, files_per_source: int | None = None) -> None:
     """Write enriched trips as one output folder per ``source_file``.
 
-    A rewrite of a file replaces only that file's folder. Rows are clustered by file, each file
-    spread over at most ``files_per_source`` tasks, so a huge file is not written by one task
-    and a small one does not end up in hundreds of pieces. ``files_per_source=None`` skips that
-    shuffle, for input whose tasks already hold one file each (delivered CSV splits). With ``index_by`` a leading 0-based
+    A rewrite of a file replaces only that file's folder. By default every task writes the rows
+    it holds, with no shuffle: delivered files and tables stored by delivery arrive in splits
+    of one file each. ``files_per_source`` clusters mixed input by file first, each file spread
+    over that many tasks so a huge file is never written by one task. With ``index_by`` a leading 0-based
     ``row_index`` numbers the rows of each file in that order.
     """
     cols = ENRICHED_COLUMNS
     if index_by is not None:
-        w = Window.partitionBy("source_file").orderBy(*[F.col(c).asc_nulls_first() for c in index_by])
-        df = df.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint"))
+        df = index_within(df, "source_file", index_by)
         cols = ["row_index"] + cols
     out = df.select(*cols, "source_file")
     if files_per_source is not None:
