@@ -44,7 +44,7 @@ def passenger_means(df: DataFrame, by) -> DataFrame:
 def with_peak_flag(df: DataFrame, by=None, n_groups: int | None = None, means: DataFrame | None = None) -> DataFrame:
     """``Peak`` when Passengers is strictly above the mean load, else ``Off-Peak``.
 
-    With ``by=None`` the mean is over the whole table (one row, always broadcast). With ``by``
+    With ``by=None`` the mean is over the whole table (a scalar subquery). With ``by``
     (the batch job uses ``['delivery_id']``) each group has its own mean, so files read
     together never share one; ``n_groups`` bounds the number of groups for the broadcast.
     Equal or NULL passengers are Off-Peak; the hour of day plays no part. ``means`` may carry
@@ -53,8 +53,9 @@ def with_peak_flag(df: DataFrame, by=None, n_groups: int | None = None, means: D
     if means is not None:
         joined = lookup_join(df, means.select(*by, "_mean_passengers"), list(by), small_rows=n_groups)
     elif by is None:
-        mean = df.agg(F.avg("Passengers").alias("_mean_passengers"))
-        joined = df.crossJoin(F.broadcast(mean))
+        # A scalar subquery: the mean is computed once and read as a constant by every task.
+        mean = df.agg(F.avg("Passengers")).scalar()
+        joined = df.withColumn("_mean_passengers", mean)
     else:
         joined = lookup_join(df, passenger_means(df, by), list(by), small_rows=n_groups)
     flag = F.when(F.col("Passengers") > F.col("_mean_passengers"), F.lit(PEAK)).otherwise(F.lit(OFF_PEAK))

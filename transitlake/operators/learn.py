@@ -124,15 +124,15 @@ def ridership_forecast(trips: DataFrame, horizon: int = 7, weeks: int = 4) -> Da
         .groupBy("Route", d.alias("Date"))
         .agg(F.coalesce(F.sum(valid), F.lit(0)).alias("passengers"))
     )
-    last = daily.agg(F.max("Date").alias("_last"))
-    recent = daily.crossJoin(F.broadcast(last)).where(F.col("Date") > F.date_sub("_last", 7 * weeks))
+    last = daily.agg(F.max("Date")).scalar()
+    recent = daily.where(F.col("Date") > F.date_sub(last, 7 * weeks))
     by_weekday = recent.groupBy("Route", F.dayofweek("Date").alias("day_of_week")).agg(
         F.avg("passengers").alias("_dow_mean"), F.count(F.lit(1)).alias("_n")
     )
     overall = daily.groupBy("Route").agg(F.avg("passengers").alias("_mean"), F.count(F.lit(1)).alias("_all"))
-    targets = overall.crossJoin(F.broadcast(last)).select(
+    targets = overall.select(
         "Route", "_mean", "_all",
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("Date"),
+        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("Date"),
     ).withColumn("day_of_week", F.dayofweek("Date"))
     joined = targets.join(by_weekday, ["Route", "day_of_week"], "left")
     return joined.select(
