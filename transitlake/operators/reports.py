@@ -339,3 +339,30 @@ def feed_month_coverage(df: DataFrame, latest_files: DataFrame) -> DataFrame:
     )
 
 
+
+
+def feed_day_completeness(df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per feed and service day: trips against the feed's usual count for that weekday.
+
+    The usual count is the median daily trips of the feed on the same weekday (lower middle
+    value), taken over the per-day table, one row per feed and day. A day below ``threshold``
+    times its usual count is flagged as a likely partial drop.
+    """
+    from transitlake.functions.names import feed_of
+    from transitlake.operators.stats import nearest_rank_quantiles
+
+    d = strict_date("Date")
+    daily = (
+        df.where(d.isNotNull())
+        .groupBy(feed_of("source_file").alias("feed"), d.alias("Date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .withColumn("day_of_week", F.dayofweek("Date"))
+    )
+    usual = nearest_rank_quantiles(daily, ["feed", "day_of_week"], "trips", {"usual_trips": 50}).select(
+        "feed", "day_of_week", "usual_trips"
+    )
+    return daily.join(usual, ["feed", "day_of_week"]).select(
+        "feed", "Date", "day_of_week", "trips", "usual_trips",
+        (F.col("trips") / F.col("usual_trips")).alias("ratio"),
+        (F.col("trips") < F.lit(threshold) * F.col("usual_trips")).alias("partial"),
+    )

@@ -421,3 +421,13 @@ bfs(station, hops) AS (
   SELECT edges.dst, bfs.hops + 1 FROM bfs JOIN edges ON edges.src = bfs.station
   WHERE bfs.hops < (SELECT count(*) FROM nodes))
 SELECT station, CAST(min(hops) AS INT) AS hops FROM bfs GROUP BY station"""
+
+FEED_DAY_COMPLETENESS = f"""WITH {CURRENT},
+d AS (SELECT split_part(source_file, '/', 1) AS feed, {_d('Date')} AS Date, count(*) AS trips
+      FROM cur WHERE {_d('Date')} IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, CAST(dayofweek(Date) + 1 AS INT) AS day_of_week FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY feed, day_of_week ORDER BY trips) AS rn,
+             count(*) OVER (PARTITION BY feed, day_of_week) AS n FROM w),
+u AS (SELECT feed, day_of_week, min(CASE WHEN rn = (50 * n + 99) // 100 THEN trips END) AS usual_trips FROM r GROUP BY 1, 2)
+SELECT w.feed, Date, w.day_of_week, trips, usual_trips, trips / usual_trips AS ratio, trips < 0.5 * usual_trips AS partial
+FROM w JOIN u ON w.feed = u.feed AND w.day_of_week = u.day_of_week"""

@@ -276,3 +276,7 @@ def daily_ridership_forecast(spark: SparkSession, base: str) -> DataFrame:
     from transitlake.operators.learn import ridership_forecast
 
     return ridership_forecast(_current(spark, base)[1])
+
+
+def feed_day_completeness(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+    return reports.feed_day_completeness(_current(spark, base)[1], threshold)

@@ -48,10 +48,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     group would otherwise do all per-row work in one task. Only the file splits are planned
     here; no job runs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits read the input as it comes.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def load_trip_tables(spark: SparkSession, base: str, with_log: bool = False) -> TripTables:
