@@ -123,7 +123,8 @@ def delivery_lateness(landed: DataFrame) -> DataFrame:
     month_start = F.make_date(covered_year("file_name"), month, F.lit(1))
     month_end = F.add_months(month_start, 1).cast("timestamp_ntz")
     w = Window.partitionBy("file_name").orderBy("landed_at", "delivery_id")
-    hours = (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("month_end").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Difference of two wall-clock times without a zone, so no daylight-saving shift applies.
+    hours = F.timestamp_diff("MICROSECOND", F.col("month_end"), F.col("landed_at")) / F.lit(3_600_000_000.0)
     return (
         landed.where(F.col("file_name").rlike(MONTHLY_NAME))
         .select(
