@@ -28,3 +28,16 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = _plan(reports.delay_category_counts(spark, base))
     assert "ReadSchema: struct<delivery_id:bigint,Delay:int>" in plan
+
+
+def test_day_filter_reaches_the_processed_scan(spark, data_dir, scratch):
+    from transitlake.operators import reports as ops
+    from transitlake.sources.files import read_enriched
+    from transitlake.sources.sinks import write_enriched
+
+    base = os.path.join(data_dir, "sf0.001")
+    write_enriched(reports.enrich_trips(spark, base), f"{scratch}/processed", fmt="parquet")
+    day = ops.trips_on(read_enriched(spark, f"{scratch}/processed", fmt="parquet"), "2023-01-01")
+    plan = _plan(day)
+    assert "PushedFilters: [IsNotNull(Date), EqualTo(Date," in plan
+    assert day.count() == day.where("Date = DATE'2023-01-01'").count() > 0
