@@ -49,3 +49,13 @@ def test_sql_view_resolves_names_without_case(spark, scratch):
     reports.register(rows)
     got = spark.sql("SELECT round(avg(passengers)) AS a, TransportType FROM TransportPublic GROUP BY TransportType")
     assert {(r.TransportType, r.a) for r in got.collect()} == golden.TYPE_REPORT
+
+
+def test_wrap_arrival_and_ordered_preview(spark, scratch):
+    from transitlake.operators.enrich import wrap_arrival
+
+    rows = _lines(spark, scratch)
+    got = {r.DepartureStation: r.ArrivalTime for r in wrap_arrival(rows, "modulo").collect()}
+    assert got["Station_3"] == "02:14" and got["Station_9"] is None
+    first = reports.preview(rows, 2, order_by=["Passengers"]).collect()
+    assert [r.Passengers for r in first] == [None, 5]

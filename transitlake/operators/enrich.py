@@ -25,6 +25,13 @@ def with_duration(df: DataFrame, name: str = "Duration_min") -> DataFrame:
     return df.withColumn(name, clock_minutes("ArrivalTime") - clock_minutes("DepartureTime"))
 
 
+def wrap_arrival(df: DataFrame, mode: str = "zero") -> DataFrame:
+    """Replace ``ArrivalTime`` with its clock brought back into the day (see ``wrap_clock``)."""
+    from transitlake.functions.clock import wrap_clock
+
+    return df.withColumn("ArrivalTime", wrap_clock("ArrivalTime", mode))
+
+
 def with_calendar(df: DataFrame, date: str = "Date") -> DataFrame:
     """Parse ``Date`` strictly (text input) and add Year, Month, DayOfMonth and DayOfWeek."""
     if isinstance(df.schema[date].dataType, StringType):

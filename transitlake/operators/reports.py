@@ -63,8 +63,11 @@ def trips_on(enriched: DataFrame, day: str = "2023-01-01") -> DataFrame:
     return enriched.where(F.col("Date") == F.lit(day).cast("date"))
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows: a limit, pushed into the scan."""
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """Any ``n`` rows (a limit, pushed into the scan), or the first ``n`` in ``order_by`` order
+    (planned as a top-k, each task keeping only its own first ``n``)."""
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
     return df.limit(n)
 
 
