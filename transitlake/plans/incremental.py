@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators.joins import lookup_join
 from transitlake.plans.outputs import delivery_waves
-from transitlake.plans.workspace import new_workspace
+from transitlake.plans.workspace import checkpoint_root, new_workspace
 from transitlake.sources.tables import TripTables, load_trip_tables
 
 PARTIALS_SCHEMA = (
@@ -60,18 +60,23 @@ def report_from_partials(partials: DataFrame) -> DataFrame:
 def merge_deliveries(spark: SparkSession, tables: TripTables, state: str, max_waves: int | None = None) -> DataFrame:
     """Merge every delivery not yet merged, in landing order, and return the current report.
 
+    Wave k merges the k-th delivery of every file at once; files do not share partials, so
+    this ends in the state that merging the deliveries one by one would.
+
     ``max_waves`` stops after that many merges, as an interrupted run would.
     """
+    checkpoint_root(spark)
     partials_path, merged_path, report_path = f"{state}/partials", f"{state}/merged", f"{state}/report"
     todo = delivery_waves(tables.landed)
     if _exists(spark, merged_path):
         todo = todo.join(spark.read.parquet(merged_path), "delivery_id", "left_anti")
-    waves = todo.groupBy("wave").agg(F.collect_list(F.struct("delivery_id", "file_name")).alias("d")).orderBy("wave").collect()
-    for k, wave in enumerate(waves):
+    todo = todo.checkpoint()
+    waves = [r.wave for r in todo.select("wave").distinct().orderBy("wave").collect()]
+    for k, wave_no in enumerate(waves):
         if max_waves is not None and k >= max_waves:
             break
-        batch = spark.createDataFrame([(d.delivery_id, d.file_name) for d in wave.d], "delivery_id bigint, source_file string")
-        rows = lookup_join(tables.trips, batch, "delivery_id", small_rows=len(wave.d))
+        batch = todo.where(F.col("wave") == wave_no).select("delivery_id", F.col("file_name").alias("source_file"))
+        rows = lookup_join(tables.trips, batch, "delivery_id", small_rows=tables.n_deliveries)
         part = partial_totals(rows)
         markers = batch.join(rows.select("delivery_id").distinct(), "delivery_id", "left_anti").select(
             "source_file", F.lit(None).cast("string").alias("Route"), F.lit(0).cast("bigint").alias("trips"),

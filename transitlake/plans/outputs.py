@@ -17,7 +17,7 @@ from transitlake.functions.names import MONTHLY_NAME, covered_month, covered_yea
 from transitlake.operators import deliveries, reports
 from transitlake.operators.enrich import enrich
 from transitlake.operators.joins import lookup_join
-from transitlake.plans.workspace import new_workspace
+from transitlake.plans.workspace import checkpoint_root, new_workspace
 from transitlake.schema import ENRICHED_SCHEMA, PROCESSED_COLUMNS, RAW_COLUMNS
 from transitlake.sources.files import CSV_OPTIONS
 from transitlake.sources.sinks import INDEX_ORDER, clear_outputs, read_monthly, write_enriched, write_monthly
@@ -35,32 +35,28 @@ def upsert_by_file(spark: SparkSession, tables: TripTables, processed: str, file
     """Apply every delivery (or those of ``files``) to the processed zone in landing order.
 
     Returns the zone's rows for the applied files, read back, with the ``delivery_id`` whose
-    output each file now holds.
+    output each file now holds. Waves, means and owners stay distributed; only the number of
+    waves and the names of header-only deliveries (whose outputs are cleared) reach the driver.
     """
-    waves = delivery_waves(tables.landed)
+    checkpoint_root(spark)
+    landed = tables.landed
     if files is not None:
-        waves = waves.join(files.select("file_name"), "file_name", "left_semi")
-    plan = waves.groupBy("wave").agg(F.collect_list(F.struct("delivery_id", "file_name")).alias("d")).orderBy("wave")
-    applied: dict[str, int] = {}
-    per_delivery = tables.trips.groupBy("delivery_id").agg(
+        landed = landed.join(files.select("file_name"), "file_name", "left_semi")
+    waves = delivery_waves(landed).checkpoint()
+    bound = tables.n_deliveries
+    means = tables.trips.groupBy("delivery_id").agg(
         F.avg("Passengers").alias("_mean_passengers"), F.count(F.lit(1)).alias("_n")
-    )
-    stats = {r.delivery_id: r for r in per_delivery.collect()}
-    for wave in plan.collect():
-        ids = [d.delivery_id for d in wave.d]
-        with_rows = [i for i in ids if i in stats]
-        if with_rows:
-            batch = spark.createDataFrame([(i, n) for i, n in ((d.delivery_id, d.file_name) for d in wave.d) if i in stats],
-                                          "delivery_id bigint, source_file string")
-            trips = lookup_join(tables.trips, batch, "delivery_id", small_rows=len(ids))
-            means = spark.createDataFrame([(i, stats[i]._mean_passengers) for i in with_rows],
-                                          "delivery_id bigint, _mean_passengers double")
-            write_enriched(enrich(trips, n_groups=len(with_rows), means=means), processed, fmt)
-        clear_outputs(spark, processed, [d.file_name for d in wave.d if d.delivery_id not in stats], fmt)
-        applied.update({d.file_name: d.delivery_id for d in wave.d})
-    owners = spark.createDataFrame(list(applied.items()), "source_file string, delivery_id bigint")
+    ).checkpoint()
+    n_waves = waves.agg(F.max("wave")).first()[0] or 0
+    for k in range(1, n_waves + 1):
+        wave = waves.where(F.col("wave") == k).select("delivery_id", F.col("file_name").alias("source_file"))
+        trips = lookup_join(tables.trips, wave, "delivery_id", small_rows=bound)
+        write_enriched(enrich(trips, n_groups=bound, means=means), processed, fmt)
+        empty = [r.source_file for r in wave.join(means, "delivery_id", "left_anti").collect()]
+        clear_outputs(spark, processed, empty, fmt)
+    owners = deliveries.current_deliveries(landed)
     stored = read_enriched(spark, processed, fmt)
-    return lookup_join(stored, owners, "source_file", small_rows=len(applied)).select(*PROCESSED_COLUMNS, "delivery_id")
+    return lookup_join(stored, owners, "source_file", small_rows=bound).select(*PROCESSED_COLUMNS, "delivery_id")
 
 
 def upsert_processed_by_file(spark: SparkSession, base: str) -> DataFrame:
