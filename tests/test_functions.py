@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from transitlake.functions import clock_hour, clock_minute, delay_category, normalize_clock, strict_date, wrap_clock
 from transitlake.operators.quality import label_variants

@@ -1,11 +1,9 @@
 """The enrichment and the reports on hand-worked lines."""
 
 import golden
-from pyspark.sql import functions as F
 
 from transitlake.operators import reports
 from transitlake.operators.enrich import enrich, with_peak_flag
-from transitlake.schema import RAW_TEXT_SCHEMA
 from transitlake.sources.files import read_zone_text
 
 

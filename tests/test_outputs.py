@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
-from transitlake.operators import reports
 from transitlake.plans.incremental import merge_deliveries
 from transitlake.schema import RAW_COLUMNS
 from transitlake.sources.files import read_trips

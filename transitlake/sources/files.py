@@ -54,7 +54,7 @@ def read_trips(spark: SparkSession, path, sep: str = ",", infer: bool = False) -
     return df.withColumn("Date", strict_date("Date")).select(*RAW_COLUMNS)
 
 
-def _relative(path_col, root: str):
+def relative_path(path_col, root: str):
     """Path of a file relative to ``root``, whatever scheme prefix the listing carries."""
     marker = root.rstrip("/").split(":", 1)[-1] + "/"
     if marker.startswith("//"):
@@ -73,7 +73,7 @@ def list_zone(spark: SparkSession, raw: str) -> DataFrame:
         .load(raw)
         .select("path", "modificationTime", "length")
     )
-    rel = _relative(F.col("path"), raw)
+    rel = relative_path(F.col("path"), raw)
     return files.select(
         F.substring_index(rel, "/", 1).cast("bigint").alias("delivery_id"),
         F.regexp_extract(rel, r"^[^/]+/(.*)$", 1).alias("file_name"),
@@ -90,7 +90,7 @@ def read_zone(spark: SparkSession, raw: str, paths: list[str] | None = None) ->
     """
     reader = spark.read.options(**CSV_OPTIONS).schema(RAW_TEXT_SCHEMA)
     df = reader.csv(paths) if paths is not None else reader.option("recursiveFileLookup", "true").csv(raw)
-    rel = _relative(F.col("_metadata.file_path"), raw)
+    rel = relative_path(F.col("_metadata.file_path"), raw)
     return df.select(
         strict_date("Date").alias("Date"),
         *RAW_COLUMNS[1:],
@@ -103,7 +103,7 @@ def read_zone_text(spark: SparkSession, raw: str, paths: list[str] | None = None
     """Like :func:`read_zone` but with ``Date`` left as delivered text, for enrichment."""
     reader = spark.read.options(**CSV_OPTIONS).schema(RAW_TEXT_SCHEMA)
     df = reader.csv(paths) if paths is not None else reader.option("recursiveFileLookup", "true").csv(raw)
-    rel = _relative(F.col("_metadata.file_path"), raw)
+    rel = relative_path(F.col("_metadata.file_path"), raw)
     return df.select(
         *RAW_COLUMNS,
         F.regexp_extract(rel, r"^[^/]+/(.*)$", 1).alias("source_file"),
