@@ -199,10 +199,11 @@ def top_routes_by_mean_delay(df: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.avg("Delay").alias("mean_delay"), F.count(F.lit(1)).alias("trips"))
         .where(F.col("mean_delay").isNotNull())
     )
-    w = Window.orderBy(F.col("mean_delay").desc(), F.col("Route").asc())
-    # The global ordering runs over one row per route; Spark plans it as a top-k.
-    top = per_route.orderBy(F.col("mean_delay").desc(), F.col("Route").asc()).limit(k)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "Route", "mean_delay", "trips")
+    order = [F.col("mean_delay").desc(), F.col("Route").asc()]
+    # Ordering then limiting is planned as a top-k: each task keeps its own k best routes. The
+    # rank is then numbered over those k rows only.
+    top = per_route.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "Route", "mean_delay", "trips")
 
 
 def busiest_departure_stations(df: DataFrame, k: int = 20) -> DataFrame:
@@ -214,6 +215,7 @@ def busiest_departure_stations(df: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.coalesce(F.sum(valid), F.lit(0)).cast("bigint").alias("passengers"), F.count(F.lit(1)).alias("trips"))
     )
     order = [F.col("passengers").desc(), F.col("DepartureStation").asc()]
+    # A top-k, then ranks numbered over its k rows only.
     top = per_station.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "DepartureStation", "passengers", "trips")
