@@ -148,8 +148,14 @@ def dedupe_trip_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Unreadable lines of every delivery, stored in a quarantine folder and read back."""
+    from transitlake.plans.workspace import new_workspace
+    from transitlake.sources.sinks import read_quarantine, write_quarantine
+
     tables = load_trip_tables(spark, base)
-    return quality.quarantine_bad_rows(deliveries.tag_source_file(tables))
+    path = f"{new_workspace(spark, 'quarantine')}/quarantine"
+    write_quarantine(quality.quarantine_bad_rows(deliveries.tag_source_file(tables)), path)
+    return read_quarantine(spark, path)
 
 
 def peak_share_by_file(spark: SparkSession, base: str) -> DataFrame:

@@ -129,3 +129,17 @@ def read_monthly(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     return reader.format(fmt).load(path).select("period", *RAW_COLUMNS)
+
+
+def write_quarantine(df: DataFrame, path: str) -> None:
+    """Store quarantined lines apart from the processed output, one folder per source file.
+
+    A rerun of a file replaces that file's quarantined lines only.
+    """
+    (df.write.format("parquet").option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("source_file").save(path))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined lines as stored, with the columns in their usual order."""
+    return spark.read.parquet(path).select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", "reasons")
