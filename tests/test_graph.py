@@ -51,3 +51,16 @@ def test_hops_match_breadth_first_search(spark):
     got = {r.station: r.hops for r in hops_from(_df(spark), "C").collect()}
     assert got == dist
     assert hops_from(_df(spark), "nowhere").count() == 0
+
+
+def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
+    # The two least names sit at opposite ends of the chain.
+    names = ["a", *(f"m{k:04d}" for k in range(1498)), "b"]
+    df = spark.createDataFrame(list(zip(names, names[1:])), "DepartureStation string, ArrivalStation string")
+    rounds = []
+    frame = type(df)
+    stored = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: rounds.append(1) or stored(self, *a))
+    got = connected_components(df).collect()
+    assert {(r.component, r.size) for r in got} == {("a", 1500)}
+    assert len(got) == 1500 and len(rounds) < 30

@@ -1,8 +1,8 @@
-"""The station network: which stations trips connect, and how many trips apart they are.
+"""Graphs over distinct pairs: connected components and hop distances, here of the station network.
 
-Both algorithms iterate over the distinct station pairs (never over trips) and cut the lineage
-with a checkpoint to shared storage after every round, so a lost executor costs one round, not
-the whole history of the loop.
+Both algorithms iterate over distinct pairs (never over trips) until nothing changes and cut the
+lineage with a checkpoint to shared storage after every round, so a lost executor costs one
+round, not the whole history of the loop.
 """
 
 from __future__ import annotations
@@ -28,63 +28,71 @@ def stations(trips: DataFrame) -> DataFrame:
     return trips.select(both).where(F.col("station").isNotNull()).distinct()
 
 
-def connected_components(trips: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Each station with the smallest station text of its undirected component and its size.
+def _attach_to_least(links: DataFrame, upwards: bool) -> DataFrame:
+    """Re-attach nodes to the least node of a neighbourhood: one half of a round.
 
-    Min-label propagation: every round a station takes the least label among itself and its
-    neighbours, then jumps to its label's own label, which halves long chains each round.
+    ``links`` holds (node, near) pairs. With ``upwards`` every larger neighbour is attached to the
+    node's least neighbour; otherwise the node and its smaller neighbours are.
     """
-    checkpoint_root(trips.sparkSession)
-    pairs = station_pairs(trips)
-    edges = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
-        F.col("src") != F.col("dst")
-    ).distinct().checkpoint()
-    labels = stations(trips).select("station", F.col("station").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = (
-            edges.join(labels.withColumnRenamed("station", "src"), "src")
-            .groupBy(F.col("dst").alias("station"))
-            .agg(F.min("component").alias("_n"))
-        )
-        step = labels.join(neighbour, "station", "left").select(
-            "station", F.least("component", F.coalesce("_n", "component")).alias("component")
-        )
-        hop = step.select(F.col("station").alias("component"), F.col("component").alias("_j"))
-        jumped = step.join(hop, "component", "left").select(
-            "station", F.least("component", F.coalesce("_j", "component")).alias("component")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "station").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    if upwards:
+        around = links.union(links.select("near", "node"))
+    else:
+        around = links.select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near"))
+    least = around.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("root"))
+    joined = around.join(least, "node")
+    if upwards:
+        moved = joined.where(F.col("near") > F.col("node")).select(F.col("near").alias("node"), F.col("root").alias("near"))
+    else:
+        moved = joined.select(F.explode(F.array("node", "near")).alias("node"), F.col("root").alias("near"))
+    return moved.where(F.col("node") != F.col("near")).distinct()
+
+
+def least_reachable(pairs: DataFrame) -> DataFrame:
+    """For undirected (src, dst) pairs: each node that has a smaller one in reach, with the least.
+
+    Rounds alternate between attaching larger and smaller neighbours to the least node of each
+    neighbourhood, so paths shorten geometrically: the number of rounds grows with the logarithm
+    of the longest path. Nodes that are the least of their component are not returned. Pairs with
+    a null end and self-links connect nothing. Columns: node, root.
+    """
+    checkpoint_root(pairs.sparkSession)
+    links = pairs.select(F.col("src").alias("node"), F.col("dst").alias("near")).where(F.col("node") != F.col("near"))
+    state = None
+    while True:
+        links = _attach_to_least(_attach_to_least(links, upwards=True), upwards=False).checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select("node", F.col("near").alias("root"))
+        state = now
+
+
+def connected_components(trips: DataFrame) -> DataFrame:
+    """Each station with the smallest station text of its undirected component and its size."""
+    roots = least_reachable(station_pairs(trips)).withColumnRenamed("node", "station")
+    labels = stations(trips).join(roots, "station", "left").select(
+        "station", F.coalesce("root", "station").alias("component")
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("station", "component", "size")
 
 
-def hops_from(trips: DataFrame, origin: str = "Station_1", max_rounds: int = 10_000) -> DataFrame:
+def hops_from(trips: DataFrame, origin: str = "Station_1") -> DataFrame:
     """Fewest trips from ``origin`` to every reachable station (directed breadth-first search).
 
-    Each round expands only the newest frontier and drops stations already reached.
+    Each round expands only the newest frontier, drops stations already reached and stores the
+    new ones once; the search ends when a round reaches no new station.
     """
-    spark = trips.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(trips.sparkSession)
     edges = station_pairs(trips).checkpoint()
-    start = stations(trips).where(F.col("station") == origin).select("station", F.lit(0).alias("hops"))
-    reached = start.checkpoint()
-    frontier = reached
-    for k in range(1, max_rounds + 1):
-        nxt = (
-            edges.join(frontier.select(F.col("station").alias("src")), "src")
-            .select(F.col("dst").alias("station"))
-            .distinct()
+    frontier = stations(trips).where(F.col("station") == origin).select("station", F.lit(0).alias("hops")).checkpoint()
+    reached = frontier
+    while not frontier.isEmpty():
+        frontier = (
+            edges.join(frontier.select(F.col("station").alias("src"), "hops"), "src")
+            .groupBy(F.col("dst").alias("station"))
+            .agg((F.max("hops") + 1).alias("hops"))
             .join(reached, "station", "left_anti")
-            .select("station", F.lit(k).alias("hops"))
             .checkpoint()
         )
-        if nxt.limit(1).count() == 0:
-            break
-        reached = reached.unionByName(nxt).checkpoint()
-        frontier = nxt
+        reached = reached.unionByName(frontier)
     return reached
