@@ -38,11 +38,17 @@ class ByteBpe:
         self.found = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens[rank] = token
-            self.found.add_word(token.decode("latin-1"), rank)
+            self.found.add_word(token.decode("latin-1"), (len(token), rank))
         self.found.make_automaton()
+        self.shorter = [self._longest_start(token) for token in self.tokens]
         self.split = regex.compile(PATTERN).findall
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _longest_start(self, token: bytes) -> int:
+        """The longest token that ``token`` starts with, itself excluded; -1 if there is none."""
+        return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), -1)
 
     def _merged(self, data: bytes) -> list[bytes]:
         """The plain method, for the few bytes of two tokens: merge the pair of least rank first."""
@@ -71,34 +77,36 @@ class ByteBpe:
         """Token ids of one piece of the split; a piece that is a token itself stays whole."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        starting: list[list[int]] = [[] for _ in range(len(piece) + 1)]
-        for end, token in self.found.iter(piece.decode("latin-1")):
-            starting[end + 1 - len(self.tokens[token])].append(token)  # the longest comes last
-        failed = bytearray(len(piece) + 1)
+        # Matches come by where they end, so the longest at each start overwrites the others.
+        longest = {end + 1 - size: token for end, (size, token) in self.found.iter(piece.decode("latin-1"))}
+        failed: set[int] = set()
         path: list[int] = []
-        at = 0
+        at, token = 0, longest.get(0, -1)
         while at < len(piece):
-            while starting[at]:
-                token = starting[at].pop()
+            while token >= 0:
                 end = at + len(self.tokens[token])
-                if not failed[end] and (not path or self.compatible(path[-1], token)):
-                    path.append(token)
-                    at = end
+                if end not in failed and (not path or self.compatible(path[-1], token)):
                     break
+                token = self.shorter[token]
+            if token >= 0:
+                path.append(token)
+                at, token = end, longest.get(end, -1)
+            elif path:
+                failed.add(at)
+                at -= len(self.tokens[path[-1]])
+                token = self.shorter[path.pop()]
             else:
-                if not path:
-                    raise ValueError("the vocabulary lacks a single byte of the text")
-                failed[at] = 1
-                at -= len(self.tokens[path.pop()])
+                raise ValueError("the vocabulary lacks a single byte of the text")
         return path
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
         pieces = self.split(text.decode())
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces, self.older = {}, self.pieces  # what comes up again moves over
         for piece in set(pieces).difference(self.pieces):
-            self.pieces[piece] = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+            ids = self.older.get(piece)
+            self.pieces[piece] = ids or np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
