@@ -9,22 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.llm import bpe, simhash
+from transitlake.llm import bpe, contamination, simhash, toxicity
 from transitlake.plans.workspace import new_workspace
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that a classifier fitted to the folder's labels doesn't find toxic."""
+    return toxicity.without_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose fingerprints lie within 3 bits, over 3-word shingles."""
     return simhash.one_of_each_group(docs, shingle_words=3, radius=3)
 
 
+def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the passages of 10 words or more that benchmark items hold too."""
+    return contamination.cut_out(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, ids): the token ids of each document."""
     return bpe.encode(docs, bpe.read_vocabulary())
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark passages", cut_benchmarks),
     ("encode", encode),
 ]
 

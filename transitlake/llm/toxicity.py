@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.texts import map_texts
+from transitlake.llm.texts import WORD_BYTES, map_texts
 
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 20_000
@@ -38,8 +38,6 @@ FUNCTION_WORDS = {
     4: "el los las que y del por con una se su como",
 }
 LANGUAGE = {word.encode(): code for code, words in FUNCTION_WORDS.items() for word in words.split()}
-# A-Z become lower case; ASCII characters other than letters and digits separate words.
-WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def hashes(text: bytes) -> tuple[np.ndarray, int]:
