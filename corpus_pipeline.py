@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.llm import bpe, contamination, simhash, toxicity
+from transitlake.llm import bpe, contamination, credentials, simhash, toxicity
 from transitlake.plans.workspace import new_workspace
 
 
@@ -28,6 +28,11 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return contamination.cut_out(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with credentials replaced by a mark."""
+    return credentials.redact(docs)
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, ids): the token ids of each document."""
     return bpe.encode(docs, bpe.read_vocabulary())
@@ -37,6 +42,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
     ("benchmark passages", cut_benchmarks),
+    ("secrets", redact_secrets),
     ("encode", encode),
 ]
 
