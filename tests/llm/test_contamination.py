@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitlake.llm import contamination
 
@@ -48,9 +49,10 @@ def test_passages_are_cut_out(spark):
     docs = spark.createDataFrame(
         [(1, f"Before, {passage.title()}! After.", 0), (2, "clean text", 10), (3, passage, 5), (4, None, None)],
         "doc_id long, text string, n_chars long",
-    )
+    ).withColumn("hits", F.lit("own"))
     bench = spark.createDataFrame([("q", passage)], "item_id string, text string")
     got = {r.doc_id: (r.text, r.n_chars) for r in contamination.cut_out(docs, bench).collect()}
     assert got == {1: ("Before, ! After.", 16), 2: ("clean text", 10), 4: (None, None)}
+    assert {r.hits for r in contamination.cut_out(docs, bench).collect()} == {"own"}
     assert contamination.cut_out(docs.limit(0), bench).count() == 0
     assert contamination.cut_out(docs, bench.limit(0)).count() == 4
