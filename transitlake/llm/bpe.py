@@ -25,8 +25,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the vocabulary, with white space as Unicode defines it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(
     r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-CACHED_PIECES = 300_000
-CACHED_PAIRS = 2_000_000
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 1_000_000
 
 
 class ByteBpe:

@@ -25,7 +25,7 @@ from transitlake.llm.texts import WORD_BYTES
 
 WINDOW = 10
 PASS_BYTES = 4_000_000
-SHARD_WORDS = 1_000_000  # words of whole documents that are searched together, and one index's size
+SHARD_WORDS = 400_000  # words of whole documents that are searched together, and one index's size
 FOUND = "n_words bigint, hits array<int>, items array<string>"
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -64,8 +64,11 @@ class Windows:
         return np.concatenate(found, axis=1)
 
 
-def _search_pass(rows: DataFrame, windows: Windows, text: str) -> DataFrame:
-    """Add what one pass's windows hit to the ``hits`` and ``items`` found before."""
+def _search_pass(rows: DataFrame, windows: Windows, text: str, cut: bool) -> DataFrame:
+    """Add what one pass's windows hit to the ``hits`` and ``items`` found before.
+
+    With ``cut``, texts are returned without all that was hit.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(windows)
     arrow = to_arrow_schema(rows.schema)
     text_at, hits_at = rows.columns.index(text), len(rows.columns) - 2
@@ -91,7 +94,13 @@ def _search_pass(rows: DataFrame, windows: Windows, text: str) -> DataFrame:
         bounds = np.append(np.searchsorted(flat, start), len(flat)).astype(np.int32)
         numbers = (flat - np.repeat(start, np.diff(bounds))).astype(np.int32)
         names = [sorted({own.names[i] if isinstance(i, int) else i for i in v} - {None}) for v in items]
-        columns = batch.columns[: hits_at - 1] + [
+        columns = batch.columns[: hits_at - 1]
+        if cut and len(flat):
+            texts = columns[text_at].to_pylist()
+            for d in np.flatnonzero(np.diff(bounds)):
+                texts[d] = without_words(texts[d], numbers[bounds[d] : bounds[d + 1]].tolist())
+            columns[text_at] = pa.array(texts, pa.string())
+        columns += [
             pa.array(end - start - 1, pa.int64()),
             pa.ListArray.from_arrays(pa.array(bounds), pa.array(numbers)),
             pa.array(names, pa.list_(pa.string())),
@@ -120,6 +129,7 @@ def find(
     item_key: str = "item_id",
     text: str = "text",
     pass_bytes: int = PASS_BYTES,
+    cut: bool = False,
 ) -> DataFrame:
     """The rows of ``docs`` with three more columns about the benchmark passages in their text.
 
@@ -127,7 +137,8 @@ def find(
     numbers those inside a window of any item, from 0, and ``items`` names the items found. An item
     shorter than a window is one window; null and empty texts, of documents and items, hold no
     words. Items without an id count as hits but aren't named; repeated ids are named once. Columns
-    of ``docs`` that bear one of the three names are replaced.
+    of ``docs`` that bear one of the three names are replaced. With ``cut``, texts come back without
+    the words hit.
     """
     items = benchmark.select(F.col(item_key).cast("string").alias("name"), F.col("text").cast("binary").alias("text"))
     items = items.where(F.octet_length("text") > 0)
@@ -136,18 +147,16 @@ def find(
     rows = docs.drop(*schema.names).withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema})
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == k)
-        rows = _search_pass(rows, Windows([(r.name, bytes(r.text)) for r in part.collect()], window), text)
+        rows = _search_pass(rows, Windows([(r.name, bytes(r.text)) for r in part.collect()], window), text, cut and k == passes - 1)
     return rows
 
 
-def without_words(value: str | None, hits: Sequence[int]) -> str | None:
+def without_words(value: str, hits: Sequence[int]) -> str:
     """The text without the numbered words; what lies between two of them in a row goes too."""
-    if not len(hits):
-        return value
     words = [m.span() for m in WORD.finditer(value)]
     kept, at = [], 0
     spans: list[list[int]] = []
-    for k in sorted(hits):
+    for k in hits:
         if spans and spans[-1][1] == k:
             spans[-1][1] = k + 1
         else:
@@ -164,13 +173,14 @@ def cut_out(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options
     A document that holds nothing but passages is left out. ``n_chars``, if there is such a column,
     follows the new text.
     """
-    found = find(docs, benchmark, text=text, **options)
+    own = docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns})
+    found = find(own, benchmark, text=f"_own_{text}", cut=True, **options)
     hit = F.size("hits") > 0
-    left = found.withColumn(text, F.udf(without_words, "string", useArrow=True)(text, "hits"))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        left = left.withColumn("n_chars", F.when(hit, F.length(text).cast(kind)).otherwise(F.col("n_chars")))
-    return left.where(~hit | (F.size("hits") < F.col("n_words"))).select(*docs.columns)
+    new = {c: F.col(f"_own_{c}") for c in docs.columns}
+    if "n_chars" in new:
+        length = F.length(new[text]).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(hit, length).otherwise(new["n_chars"])
+    return found.where(~hit | (F.size("hits") < F.col("n_words"))).select(*(v.alias(c) for c, v in new.items()))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+ROWS_AT_ONCE = 1000  # results held before they are passed on
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # A-Z become lower case; ASCII characters other than letters and digits become spaces.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -35,9 +36,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = make()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             values = zip(*(one(t.as_py()) for t in batch.column(len(keep))), strict=True)
             columns = [batch.column(k).cast(arrow[k].type) for k in range(len(keep))]
             columns += [pa.array(v, type=f.type) for v, f in zip(values, list(arrow)[len(keep) :], strict=True)]

@@ -27,6 +27,7 @@ SAMPLE_BYTES = 20_000
 LEAST_TEXTS = 4  # a word or stem in fewer sampled texts gets no row of its own
 STEM_BYTES = 5
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
+CACHED_WORDS = 100_000
 EPOCHS, RATE = 5, 0.05
 TRUST = 20  # toxic rows at which a language's own threshold counts as much as the common one
 
@@ -83,7 +84,7 @@ class Classifier:
 
         class Known(dict):
             def __missing__(known, word: bytes) -> tuple[int, int]:
-                if len(known) > 300_000:
+                if len(known) > CACHED_WORDS:
                     known.clear()
                 found = self.rows.get(crc32(word), 0), self.rows.get(crc32(word[:STEM_BYTES], 1), 0)
                 known[word] = found
