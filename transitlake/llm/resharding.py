@@ -21,7 +21,7 @@ from transitlake.plans.workspace import new_workspace
 BLOCKS = 2048  # of each old shard
 FINEST = 500  # a block over this part of a shard's capacity is divided
 ROW_BYTES = 16
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 50_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
@@ -123,24 +123,27 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int, ke
         plan.append((*at, shard, filled[shard]))
         filled[shard] += counts[at]
     moves = docs.sparkSession.createDataFrame(plan, "_old int, _block int, _part int, _shard int, _from long")
-    # Rows are numbered within a block, without their texts' shard ever being gathered.
-    slot = F.row_number().over(Window.partitionBy(*unit).orderBy(key)) - 1 + F.col("_from")
-    return rows.join(F.broadcast(moves), unit).withColumn("_slot", slot.cast("long")).select(*docs.columns, "_old", "_shard", "_slot")
+    # Rows travel once, to the file that their block starts in, and are numbered there by block.
+    file = ["_shard", "_file"]
+    rows = rows.join(F.broadcast(moves), unit).withColumn("_file", F.floor(F.col("_from") / ROWS_PER_FILE)).repartition(*file)
+    slot = F.row_number().over(Window.partitionBy(*file, *unit).orderBy(key)) - 1 + F.col("_from")
+    return rows.withColumn("_slot", slot.cast("long")).select(*docs.columns, "_old", "_shard", "_slot")
 
 
 def rewrite_changed(placed: DataFrame, folder: str) -> DataFrame:
     """Write every new shard that gains or loses rows into ``folder``; the rows after that, re-read.
 
-    Files lie in ``_shard=N`` and hold up to ``ROWS_PER_FILE`` rows. Shards that stay as they are
+    Files lie in ``_shard=N`` and hold about ``ROWS_PER_FILE`` rows. Shards that stay as they are
     aren't written, and their rows are returned as they came.
     """
-    moved = placed.where(F.col("_old") != F.col("_shard")).select(F.explode(F.array("_old", "_shard"))).distinct()
-    changed = [r[0] for r in moved.collect()]
-    file = F.floor(F.col("_slot") / ROWS_PER_FILE)
-    placed.where(F.col("_shard").isin(changed)).repartition("_shard", file).write.partitionBy("_shard").parquet(folder)
+    pairs = placed.select("_old", "_shard").distinct().collect()  # at most old times new shards
+    changed = {k for r in pairs if r._old != r._shard for k in r}
     if not changed:
         return placed
+    placed.where(F.col("_shard").isin(changed)).write.partitionBy("_shard").parquet(folder)
     written = placed.sparkSession.read.schema(placed.schema).parquet(folder)
+    if changed >= {r._shard for r in pairs}:
+        return written.select(*placed.columns)
     return written.unionByName(placed.where(~F.col("_shard").isin(changed)))
 
 
