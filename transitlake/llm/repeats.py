@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.texts import map_texts
@@ -103,7 +103,7 @@ def _compare(slices: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, group, last = [], [], None
         for batch in batches:
-            for name, row, start, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for name, row, start, data in zip(*(c.to_pylist() for c in batch.columns[:4])):
                 if name != last:
                     held += repeated(group)
                     group, last = [], name
@@ -118,16 +118,19 @@ def _compare(slices: DataFrame, length: int) -> DataFrame:
     return slices.repartition("name").sortWithinPartitions("name").mapInArrow(run, "_row bigint, start bigint, n int")
 
 
-def _identity(key: str, text: Column) -> Column:
-    """Tells rows apart by key and text; rows that equal in both have the same repeats."""
-    return F.xxhash64(F.col(key).cast("string"), text)
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, _row, _text): rows that equal in key and text have the same ``_row`` and the same repeats."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    return docs.select(key, F.xxhash64(F.col(key).cast("string"), value).alias("_row"), value.cast("binary").alias("_text"))
 
 
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """(_row, start, n) of repeated strings: ``n`` strings in a row from byte ``start`` of a text."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(_identity(key, value).alias("_row"), value.cast("binary").alias("_text"))
-    sampled = _sample(texts, length).checkpoint()
+    texts = _texts(docs, key, text)
+    sampled = _sample(texts.drop(key), length).checkpoint()
+    # Most names occur once; all further steps leave those out.
+    again = sampled.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("name")
+    sampled = sampled.join(again, "name").checkpoint()
     kinds = sampled.groupBy("name", "all").agg(
         F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("_row", "start", "n"))
     )
@@ -136,8 +139,10 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int =
     partly = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"))
     unsure = kinds.join(partly.where("kinds > 1 and least = 1").select("name"), "name")
     wanted = unsure.groupBy("_row").agg(F.collect_list(F.struct("name", "start", "n")).alias("wanted"))
-    slices = texts.join(wanted, "_row").select("_row", "_text", F.explode("wanted").alias("o")).select(
-        "o.name", "_row", "o.start", F.expr(f"substring(_text, int(o.start) + 1, o.n + {length - 1})").alias("data")
+    # The key isn't needed here, but with it this shuffle of the texts equals that of ``cut_repeats``,
+    # and Spark does it once.
+    slices = texts.join(wanted, "_row").select(key, "_row", "_text", F.explode("wanted").alias("o")).select(
+        "o.name", "_row", "o.start", F.expr(f"substring(_text, int(o.start) + 1, o.n + {length - 1})").alias("data"), key
     )
     return whole.unionByName(_compare(slices, length))
 
@@ -151,11 +156,9 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     other. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    value = F.coalesce(F.col(text), F.lit(""))
     found = find(docs, key, text, length).groupBy("_row").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
     packed = F.array_join(F.transform(F.array_sort("repeats"), lambda r: F.concat_ws(":", r["start"], r["n"])), ",")
-    texts = docs.select(key, _identity(key, value).alias("_row"), value.cast("binary").alias("_text"))
-    joined = texts.join(found.select("_row", packed.alias("_repeats")), "_row", "left")
+    joined = _texts(docs, key, text).join(found.select("_row", packed.alias("_repeats")), "_row", "left")
     both = F.concat(F.coalesce(F.col("_repeats"), F.lit("")).cast("binary"), F.lit(b"\n"), F.col("_text"))
 
     def make():
