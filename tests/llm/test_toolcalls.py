@@ -10,18 +10,19 @@ SCHEMA = {"type": "object", "required": ["q"], "additionalProperties": False,
 
 def test_calls_are_linked_ordered_and_validated(spark):
     calls = [
-        (1, 1, "a", "f", '{"q": "é", "n": null}'), (1, 5, "a", "f", "later"), (1, 2, "b", "f", '{"q": "$a"}'), (1, 3, "c", "f", '{"l":["$b", 1.5, true],"q":"$a"}'),
+        (1, 1, "a", "f", '{"q": "é", "n": null}'), (1, 5, "a", "f", "later"), (1, 1, "b", "f", '{"q": "$a"}'), (1, 1, "c", "f", '{"l":["$b", 1.5, true],"q":"$a"}'),
         (1, 4, "d", "f", '{"q": "$e"}'), (1, 4, "e", "f", '{"q": "$d"}'), (1, 4, "g", "f", '{"q": "$e"}'), (2, 1, "a", "f", '{"n": 1.5, "x": 1}'),
-        (2, 1, "b", "other", "{}"), (2, 1, "c", "f", None), (2, 1, "d", "f", '{"q": "$zz"}'), (None, 1, "a", "f", "{}"), (2, 1, None, "f", "{}"),
+        (1, 3, "h", "f", '{"q": "$a"}'), (1, 3, "i", "f", '{"q": "$d"}'), (2, 1, "b", "other", "{}"), (2, 1, "c", "f", None), (2, 1, "d", "f", '{"q": "$zz"}'), (None, 1, "a", "f", "{}"), (2, 1, None, "f", "{}"),
     ]
-    results = [(1, 9, i, f"r{i}") for i in "abcdeg"] + [(1, 8, "a", None), (2, 2, "a", "x"), (2, 2, "b", "x"), (2, 2, "c", "x"), (2, 2, "unasked", "x")]
+    results = [(1, 9, i, f"r{i}") for i in "abcdeghi"] + [(1, 8, "a", None), (2, 2, "a", "x"), (2, 2, "b", "x"), (2, 2, "c", "x"), (2, 2, "unasked", "x")]
     df = spark.createDataFrame(calls, "chat long, turn int, id string, name string, arguments string")
     back = spark.createDataFrame(results, "chat long, turn int, id string, content string")
     rows = toolcalls.link(df, back, {"f": SCHEMA}).collect()
     got = {(r.chat, r.id): (r.step, r.problems) for r in rows}
-    assert len(rows) == len(got) == 10
+    assert len(rows) == len(got) == 12
     assert got == {
         (1, "a"): (0, []), (1, "b"): (1, []), (1, "c"): (2, ["arguments.l[2] is not number"]),
+        (1, "h"): (0, []), (1, "i"): (0, ["a needed result comes later"]),
         **{(1, i): (None, ["the call waits for itself"]) for i in "deg"},
         (2, "a"): (0, ["arguments.q is missing", "arguments.x is unknown", "arguments.n is not integer or null"]),
         (2, "b"): (0, ["the tool is unknown"]), (2, "c"): (0, ["arguments are not JSON"]), (2, "d"): (0, ["there is no result"]),

@@ -1,7 +1,8 @@
 """Formats tool calls of chats for training: each call with its result, in an order that can run.
 
 Calls and results are hash-joined by identifier. An argument "$id" stands for the result of another
-call, so calls are ordered topologically: each gets a step one after the last call that it needs.
+call, so calls are ordered topologically, by turn and step: a call can only use results of earlier
+turns, and within one turn its step is one after the last call that it needs.
 Arguments are validated against the tool's schema, and call and result are written as canonical JSON
 (sorted keys, no spaces). A chat is never gathered into one row, so a huge one is just more rows.
 """
@@ -51,42 +52,48 @@ def problems(value: object, schema: dict, at: str = "arguments") -> list[str]:
 
 
 def _steps(calls: DataFrame) -> DataFrame:
-    """(chat, id, step) of each call whose needs can be met; those in or behind a circle are left out."""
+    """(chat, id, step, late): the place of each call within its turn, and if it needs a later turn.
+
+    Calls in or behind a circle have no step. Rounds are only as many as calls of one turn that wait
+    for each other in a row.
+    """
     needs = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1)))
-    ids = calls.select("chat", F.col("id").alias("need"))
-    wanted = calls.select(*CALL, F.explode(needs).alias("need")).join(ids, ["chat", "need"]).checkpoint()
-    done = calls.select(*CALL).join(wanted, CALL, "left_anti").withColumn("step", F.lit(0)).checkpoint()
-    last = done
-    total = wanted.groupBy(*CALL).agg(F.count(F.lit(1)).alias("needs")).checkpoint()
-    met = None
-    while not last.isEmpty():
-        new = wanted.join(last.select("chat", F.col("id").alias("need"), "step"), ["chat", "need"]).groupBy(*CALL).agg(
-            F.count(F.lit(1)).alias("met"), (F.max("step") + 1).alias("step"))
-        met = (new if met is None else met.unionByName(new)).groupBy(*CALL).agg(F.sum("met").alias("met"), F.max("step").alias("step")).checkpoint()
-        last = met.join(total, CALL).where("met = needs").select(*CALL, "step").join(done, CALL, "left_anti").checkpoint()
-        done = done.unionByName(last)
-    return done
+    ids = calls.select("chat", F.col("id").alias("need"), F.col("turn").alias("need_turn"))
+    wanted = calls.select(*CALL, "turn", F.explode(needs).alias("need")).join(ids, ["chat", "need"]).where("need_turn >= turn").checkpoint()
+    late = wanted.where("need_turn > turn").select(*CALL).distinct().withColumn("late", F.lit(True))
+    waiting = wanted.where("need_turn = turn").select(*CALL, "need")
+    blocked = waiting.select(*CALL).distinct().checkpoint()
+    placed = calls.select(*CALL).join(blocked, CALL, "left_anti").withColumn("step", F.lit(0)).checkpoint()
+    while not blocked.isEmpty():
+        needed = waiting.join(placed.select("chat", F.col("id").alias("need"), "step"), ["chat", "need"], "left")
+        ready = needed.groupBy(*CALL).agg(F.max("step").alias("step"), F.count("step").alias("met"), F.count(F.lit(1)).alias("all"))
+        ready = ready.where("met = all").select(*CALL, (F.col("step") + 1).alias("step")).join(blocked, CALL, "left_semi").checkpoint()
+        if ready.isEmpty():
+            break
+        placed = placed.unionByName(ready).checkpoint()
+        blocked = blocked.join(ready, CALL, "left_anti").checkpoint()
+    return placed.join(late, CALL, "full")
 
 
 def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call: chat, id, step, ``valid``, ``problems`` and ``message`` (canonical JSON).
+    """One row per call: chat, turn, id, step, ``valid``, ``problems`` and ``message`` (canonical JSON).
 
     ``calls`` has chat, turn, id, name and arguments (JSON text), ``results`` chat, turn, id and
     content. Of calls or results that repeat an id within a chat, the earliest counts. A result without
     a call, and rows without chat or id, are left out. A call is invalid if its tool is unknown, its
-    arguments are no JSON or break the schema, it has no result, or it waits for itself; ``step`` is
-    null in the last case. Empty tables give no rows.
+    arguments are no JSON or break the schema, it has no result, needs one of a later turn, or waits
+    for itself; ``step`` is null in the last case. Empty tables give no rows.
     """
     checkpoint_root(calls.sparkSession)
 
     def earliest(rows: DataFrame, *columns: str) -> DataFrame:
         known = rows.where(F.col("chat").isNotNull() & F.col("id").isNotNull())
-        return known.groupBy(*CALL).agg(F.min(F.struct("turn", *columns)).alias("_")).select(*CALL, *(f"_.{c}" for c in columns))
+        return known.groupBy(*CALL).agg(F.min(F.struct("turn", *columns)).alias("_")).select(*CALL, "_.turn", *(f"_.{c}" for c in columns))
 
     first = earliest(calls, "name", "arguments").checkpoint()
-    answered = earliest(results, "content").withColumn("answered", F.lit(True))
+    answered = earliest(results, "content").drop("turn").withColumn("answered", F.lit(True))
     rows = first.join(answered, CALL, "left").join(_steps(first), CALL, "left")
-    packed = F.to_json(F.struct("id", "name", "arguments", "content", "answered", "step"))
+    packed = F.to_json(F.struct("id", "name", "arguments", "content", "answered", "step", "late"))
 
     def make():
         def write(data: bytes) -> tuple[list[str], str]:
@@ -103,11 +110,13 @@ def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> Data
                 found += problems(arguments, schemas[name])
             if not row.get("answered"):
                 found.append("there is no result")
+            if row.get("late"):
+                found.append("a needed result comes later")
             if "step" not in row:
                 found.append("the call waits for itself")
             return found, canonical({"call": {"id": row["id"], "name": name, "arguments": arguments}, "result": row.get("content")})
 
         return write
 
-    done = map_texts(rows.select("chat", "id", "step", packed.alias("_row")), make, "problems array<string>, message string", ("chat", "id", "step"), "_row")
-    return done.select("chat", "id", "step", (F.size("problems") == 0).alias("valid"), "problems", "message")
+    done = map_texts(rows.select("chat", "turn", "id", "step", packed.alias("_row")), make, "problems array<string>, message string", ("chat", "turn", "id", "step"), "_row")
+    return done.select("chat", "turn", "id", "step", (F.size("problems") == 0).alias("valid"), "problems", "message")
