@@ -57,3 +57,31 @@ def test_wrap_arrival_and_ordered_preview(spark, scratch):
     assert got["Station_3"] == "02:14" and got["Station_9"] is None
     first = reports.preview(rows, 2, order_by=["Passengers"]).collect()
     assert [r.Passengers for r in first] == [None, 5]
+
+
+def test_day_completeness_judges_delivered_months_only(spark):
+    from transitlake.operators.reports import feed_day_completeness
+
+    name = "a/rawTransportDataOf_02_2023.csv"
+    days = [f"2023-02-{d:02d}" for d in range(1, 29) for _ in range(4)]
+    days = [d for k, d in enumerate(days) if d != "2023-02-14" and (d != "2023-02-08" or k % 4 == 0)]
+    rows = [(d, name) for d in [*days, "2023-01-31", "n/a"]]  # one stray late row, one unreadable date
+    files = spark.createDataFrame([(name,), ("a/rawTransportDataOf_13_2023.csv",), ("a/other.csv",)], "source_file string")
+    got = feed_day_completeness(spark.createDataFrame(rows, "Date string, source_file string"), files).collect()
+    assert len(got) == 28
+    assert {(str(r.Date), r.trips, r.usual_trips) for r in got if r.partial} == {("2023-02-08", 1, 4), ("2023-02-14", 0, 4)}
+
+
+def test_month_13_in_a_file_name_stops_nothing(spark):
+    import datetime as dt
+
+    from transitlake.operators.deliveries import delivery_lateness
+    from transitlake.operators.reports import late_rows_by_file
+    from transitlake.plans.generate import default_range
+
+    names = ["a/rawTransportDataOf_13_2023.csv", "a/rawTransportDataOf_02_2023.csv"]
+    trips = spark.createDataFrame([("2023-01-31", n) for n in names], "Date string, source_file string")
+    assert {r.source_file[-11:-9]: r.n_before for r in late_rows_by_file(trips).collect()} == {"13": 0, "02": 1}
+    landed = spark.createDataFrame([(k, n, dt.datetime(2023, 3, 2)) for k, n in enumerate(names)], "delivery_id long, file_name string, landed_at timestamp_ntz")
+    assert {r.delivery_id: r.hours_late for r in delivery_lateness(landed).collect()} == {0: None, 1: 24.0}
+    assert default_range(landed) == (dt.date(2023, 2, 1), dt.date(2023, 2, 28))

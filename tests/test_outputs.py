@@ -60,9 +60,10 @@ def _tables(spark, deliveries):
 
 
 def test_merged_report_resumes_and_retracts(spark, scratch):
-    tables = _tables(spark, [(1, "a/jan.csv", 1, golden.JAN), (2, "a/feb.csv", 2, golden.FEB), (3, "a/jan.csv", 3, golden.JAN[:1]), (4, "a/feb.csv", 4, [])])
+    landed = [(1, "a/jan.csv", 1, golden.JAN), (2, "a/feb.csv", 2, golden.FEB), (3, "a/jan.csv", 3, golden.JAN[:1]), (4, "a/feb.csv", 4, [])]
+    tables = _tables(spark, landed)
     state = f"{scratch}/state"
-    partial = {tuple(r) for r in merge_deliveries(spark, tables, state, max_waves=1).collect()}
+    partial = {tuple(r) for r in merge_deliveries(spark, _tables(spark, landed[:2]), state).collect()}
     assert partial == golden.ROUTE_REPORT
     final = {tuple(r) for r in merge_deliveries(spark, tables, state).collect()}
     assert final == {("Route_1", 0, 10, 1)}

@@ -41,3 +41,8 @@ def test_day_filter_reaches_the_processed_scan(spark, data_dir, scratch):
     plan = _plan(day)
     assert "PushedFilters: [IsNotNull(Date), EqualTo(Date," in plan
     assert day.count() == day.where("Date = DATE'2023-01-01'").count() > 0
+
+
+def test_one_day_of_raw_lines_is_found_in_the_scan(spark, data_dir):
+    plan = _plan(reports.trips_on_date(spark, os.path.join(data_dir, "sf0.001")))
+    assert "EqualTo(Date,2023-01-01)" in plan

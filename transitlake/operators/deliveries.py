@@ -116,10 +116,13 @@ def delivery_row_count_check(tables: TripTables) -> DataFrame:
 
 
 def delivery_lateness(landed: DataFrame) -> DataFrame:
-    """How many hours after the end of its covered month each monthly file landed."""
+    """How many hours after the end of its covered month each monthly file landed.
+
+    Both are NULL where the name gives no real month (such as 13).
+    """
     from transitlake.functions.names import MONTHLY_NAME, covered_year, feed_of
 
-    month = F.regexp_extract("file_name", MONTHLY_NAME, 1).cast("int")
+    month = covered_month("file_name", valid_only=True)
     month_start = F.make_date(covered_year("file_name"), month, F.lit(1))
     month_end = F.add_months(month_start, 1).cast("timestamp_ntz")
     w = Window.partitionBy("file_name").orderBy("landed_at", "delivery_id")

@@ -17,6 +17,9 @@ from transitlake.functions.calendar import strict_date
 from transitlake.functions.clock import clock_hour
 from transitlake.functions.delay import LONG_DELAY, delay_category
 
+# Loads that a vehicle can carry; others (0, -1, 9999) are counting errors and enter no mean or forecast.
+PLAUSIBLE_LOAD = (1, 100)
+
 
 def route_profiles(trips: DataFrame) -> DataFrame:
     """Per non-null route: mean delay, share of long delays, mean load, share of night trips, trips."""
@@ -28,7 +31,7 @@ def route_profiles(trips: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("trips"),
             F.coalesce(F.avg("Delay"), F.lit(0.0)).alias("mean_delay"),
             F.avg((delay_category("Delay") == LONG_DELAY).cast("double")).alias("long_delay_share"),
-            F.coalesce(F.avg(F.when(F.col("Passengers").between(1, 100), F.col("Passengers"))), F.lit(0.0)).alias("mean_passengers"),
+            F.coalesce(F.avg(F.when(F.col("Passengers").between(*PLAUSIBLE_LOAD), F.col("Passengers"))), F.lit(0.0)).alias("mean_passengers"),
             F.coalesce(F.avg(h.between(0, 4).cast("double")), F.lit(0.0)).alias("night_share"),
         )
     )
@@ -118,7 +121,7 @@ def ridership_forecast(trips: DataFrame, horizon: int = 7, weeks: int = 4) -> Da
     ``weeks`` weeks, or over all its days when that weekday has no recent history.
     """
     d = strict_date("Date")
-    valid = F.when(F.col("Passengers").between(1, 100), F.col("Passengers"))
+    valid = F.when(F.col("Passengers").between(*PLAUSIBLE_LOAD), F.col("Passengers"))
     daily = (
         trips.where(d.isNotNull() & F.col("Route").isNotNull())
         .groupBy("Route", d.alias("Date"))

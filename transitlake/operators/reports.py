@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.calendar import strict_date
 from transitlake.functions.clock import clock_hour, clock_minutes, format_clock, clock_minute
-from transitlake.functions.delay import delay_category
+from transitlake.functions.delay import DELAY_LABELS, delay_category
 from transitlake.operators.joins import lookup_join
 
 VIEW_NAME = "TransportPublic"
@@ -291,11 +291,14 @@ def hourly_departure_profile(enriched_raw: DataFrame) -> DataFrame:
 
 
 def late_rows_by_file(df: DataFrame) -> DataFrame:
-    """Per source file, rows dated before, after or outside the month its name covers."""
+    """Per source file, rows dated before, after or outside the month its name covers.
+
+    A name without a real month covers none, so none of its rows count as before or after.
+    """
     from transitlake.functions.names import covered_month, covered_year
 
     d = strict_date("Date")
-    start = F.make_date(covered_year("source_file"), covered_month("source_file"), F.lit(1))
+    start = F.make_date(covered_year("source_file"), covered_month("source_file", valid_only=True), F.lit(1))
     return df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(d < start).alias("n_before"),
@@ -345,29 +348,47 @@ def feed_month_coverage(df: DataFrame, latest_files: DataFrame) -> DataFrame:
 
 
 
+def feed_day_completeness(df: DataFrame, latest_files: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per feed and service day of the months it delivered: trips against its usual weekday count.
 
-def feed_day_completeness(df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per feed and service day: trips against the feed's usual count for that weekday.
-
-    The usual count is the median daily trips of the feed on the same weekday (lower middle
-    value), taken over the per-day table, one row per feed and day. A day below ``threshold``
-    times its usual count is flagged as a likely partial drop.
+    Days without a single trip are there with 0, while late rows of months that the feed sent no
+    file for are not judged. The usual count is the median over the feed's same weekdays (lower
+    middle value). A day below ``threshold`` times that is flagged as a likely partial drop.
     """
-    from transitlake.functions.names import feed_of
+    from transitlake.functions.names import covered_month, covered_year, feed_of
     from transitlake.operators.stats import nearest_rank_quantiles
 
-    d = strict_date("Date")
-    daily = (
-        df.where(d.isNotNull())
-        .groupBy(feed_of("source_file").alias("feed"), d.alias("Date"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .withColumn("day_of_week", F.dayofweek("Date"))
+    start = F.make_date(covered_year("source_file"), covered_month("source_file", valid_only=True), F.lit(1))
+    delivered = (
+        latest_files.select(feed_of("source_file").alias("feed"), start.alias("start"))
+        .where(F.col("start").isNotNull())
+        .distinct()
+        .select("feed", F.explode(F.sequence("start", F.last_day("start"))).alias("Date"))
+    )
+    counted = df.groupBy(feed_of("source_file").alias("feed"), strict_date("Date").alias("Date")).agg(F.count(F.lit(1)).alias("_n"))
+    daily = delivered.join(counted, ["feed", "Date"], "left").select(
+        "feed", "Date", F.dayofweek("Date").alias("day_of_week"), F.coalesce("_n", F.lit(0)).cast("bigint").alias("trips")
     )
     usual = nearest_rank_quantiles(daily, ["feed", "day_of_week"], "trips", {"usual_trips": 50}).select(
         "feed", "day_of_week", "usual_trips"
     )
     return daily.join(usual, ["feed", "day_of_week"]).select(
         "feed", "Date", "day_of_week", "trips", "usual_trips",
-        (F.col("trips") / F.col("usual_trips")).alias("ratio"),
+        F.try_divide("trips", "usual_trips").alias("ratio"),
         (F.col("trips") < F.lit(threshold) * F.col("usual_trips")).alias("partial"),
     )
+
+
+def processed_by_type(processed: DataFrame) -> DataFrame:
+    """Load, delay classes and durations per transport type and month, from enriched trips.
+
+    Durations are the stored ones: arrivals in the processed zone are wrapped at midnight already.
+    """
+    classes = zip(("on_time", "short_delay", "medium_delay", "long_delay", "unknown_delay"), DELAY_LABELS, strict=True)
+    return processed.groupBy("TransportType", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.round(F.avg("Passengers")).alias("AvgPassengers"),
+        *(F.count_if(F.col("DelayCategory") == label).alias(name) for name, label in classes),
+        F.count_if(F.col("PeakHour") == "Peak").alias("peak_trips"),
+        F.avg("Duration_min").alias("mean_duration"),
+    )

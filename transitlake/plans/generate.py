@@ -44,7 +44,7 @@ ATTRIBUTE_COLUMNS = [
 def default_range(landed: DataFrame) -> tuple[dt.date, dt.date]:
     """First day of the earliest and last day of the latest month named by delivered files."""
     named = landed.where(F.col("file_name").rlike(MONTHLY_NAME)).select(
-        F.make_date(covered_year("file_name"), covered_month("file_name"), F.lit(1)).alias("m")
+        F.make_date(covered_year("file_name"), covered_month("file_name", valid_only=True), F.lit(1)).alias("m")
     )
     r = named.agg(F.min("m").alias("a"), F.last_day(F.max("m")).alias("b")).first()
     return r.a, r.b

@@ -17,11 +17,6 @@ from transitlake.plans.outputs import delivery_waves
 from transitlake.plans.workspace import checkpoint_root, new_workspace
 from transitlake.sources.tables import TripTables, load_trip_tables
 
-PARTIALS_SCHEMA = (
-    "source_file string, Route string, trips bigint, delay_sum bigint, delay_n bigint, "
-    "passengers_sum bigint, passengers_n bigint, empty boolean"
-)
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -57,13 +52,11 @@ def report_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(spark: SparkSession, tables: TripTables, state: str, max_waves: int | None = None) -> DataFrame:
+def merge_deliveries(spark: SparkSession, tables: TripTables, state: str) -> DataFrame:
     """Merge every delivery not yet merged, in landing order, and return the current report.
 
     Wave k merges the k-th delivery of every file at once; files do not share partials, so
     this ends in the state that merging the deliveries one by one would.
-
-    ``max_waves`` stops after that many merges, as an interrupted run would.
     """
     checkpoint_root(spark)
     partials_path, merged_path, report_path = f"{state}/partials", f"{state}/merged", f"{state}/report"
@@ -72,9 +65,7 @@ def merge_deliveries(spark: SparkSession, tables: TripTables, state: str, max_wa
         todo = todo.join(spark.read.parquet(merged_path), "delivery_id", "left_anti")
     todo = todo.checkpoint()
     waves = [r.wave for r in todo.select("wave").distinct().orderBy("wave").collect()]
-    for k, wave_no in enumerate(waves):
-        if max_waves is not None and k >= max_waves:
-            break
+    for wave_no in waves:
         batch = todo.where(F.col("wave") == wave_no).select("delivery_id", F.col("file_name").alias("source_file"))
         rows = lookup_join(tables.trips, batch, "delivery_id", small_rows=tables.n_deliveries)
         part = partial_totals(rows)

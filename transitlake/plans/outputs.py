@@ -31,7 +31,7 @@ def delivery_waves(landed: DataFrame) -> DataFrame:
     return landed.select("delivery_id", "file_name", F.row_number().over(w).alias("wave"))
 
 
-def upsert_by_file(spark: SparkSession, tables: TripTables, processed: str, files: DataFrame | None = None, fmt: str = "csv") -> DataFrame:
+def upsert_by_file(spark: SparkSession, tables: TripTables, processed: str, files: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
     """Apply every delivery (or those of ``files``) to the processed zone in landing order.
 
     Returns the zone's rows for the applied files, read back, with the ``delivery_id`` whose
@@ -66,7 +66,7 @@ def upsert_processed_by_file(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_sink_per_file(spark: SparkSession, base: str) -> DataFrame:
     tables = load_trip_tables(spark, base)
-    return upsert_by_file(spark, tables, f"{new_workspace(spark, 'per-file')}/processed").select(*PROCESSED_COLUMNS)
+    return upsert_by_file(spark, tables, f"{new_workspace(spark, 'per-file')}/processed", fmt="csv").select(*PROCESSED_COLUMNS)
 
 
 def processed_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -76,12 +76,17 @@ def processed_scan(spark: SparkSession, base: str) -> DataFrame:
     return read_enriched(spark, processed)
 
 
+def processed_zone_report(spark: SparkSession, base: str) -> DataFrame:
+    """Store the processed zone, then report per transport type and month from what is stored."""
+    return reports.processed_by_type(processed_scan(spark, base))
+
+
 def csv_sink_indexed(spark: SparkSession, base: str) -> DataFrame:
     """Enriched current rows written per file with a 0-based ``row_index``, read back."""
     tables = load_trip_tables(spark, base)
     rows = enrich(deliveries.current_rows(tables), n_groups=tables.n_deliveries)
     path = f"{new_workspace(spark, 'indexed')}/processed"
-    write_enriched(rows, path, index_by=INDEX_ORDER)
+    write_enriched(rows, path, fmt="csv", index_by=INDEX_ORDER)
     schema = StructType([StructField("row_index", LongType())] + ENRICHED_SCHEMA.fields)
     back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
     return back.select("source_file", "row_index", *[f.name for f in ENRICHED_SCHEMA.fields])
@@ -122,5 +127,5 @@ def interactive_route_report(spark: SparkSession, zones_raw: DataFrame, export_p
     """Route report of one enriched file; the file's enriched rows are exported with a
     0-based ``row_index`` (in delivered-line order of the sort key) beside the report."""
     enriched = enrich(zones_raw, n_groups=1)
-    write_enriched(enriched, export_path, index_by=INDEX_ORDER)
+    write_enriched(enriched, export_path, fmt="csv", index_by=INDEX_ORDER)
     return reports.route_analysis(zones_raw)

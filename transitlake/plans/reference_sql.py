@@ -422,12 +422,25 @@ bfs(station, hops) AS (
   WHERE bfs.hops < (SELECT count(*) FROM nodes))
 SELECT station, CAST(min(hops) AS INT) AS hops FROM bfs GROUP BY station"""
 
-FEED_DAY_COMPLETENESS = f"""WITH {CURRENT},
-d AS (SELECT split_part(source_file, '/', 1) AS feed, {_d('Date')} AS Date, count(*) AS trips
-      FROM cur WHERE {_d('Date')} IS NOT NULL GROUP BY 1, 2),
-w AS (SELECT *, CAST(dayofweek(Date) + 1 AS INT) AS day_of_week FROM d),
+FEED_DAY_COMPLETENESS = f"""WITH {CURRENT}, files AS (
+  SELECT DISTINCT split_part(file_name, '/', 1) AS feed,
+         make_date(CAST(regexp_extract(file_name, 'rawTransportDataOf_([0-9]{{2}})_([0-9]{{4}})\\.csv$', 2) AS INT),
+                   CAST(regexp_extract(file_name, 'rawTransportDataOf_([0-9]{{2}})_([0-9]{{4}})\\.csv$', 1) AS INT), 1) AS month_start
+  FROM latest WHERE regexp_matches(file_name, 'rawTransportDataOf_(0[1-9]|1[0-2])_[0-9]{{4}}\\.csv$')),
+days AS (SELECT feed, CAST(unnest(generate_series(month_start, last_day(month_start), INTERVAL 1 DAY)) AS DATE) AS Date FROM files),
+d AS (SELECT split_part(source_file, '/', 1) AS feed, {_d('Date')} AS Date, count(*) AS trips FROM cur GROUP BY 1, 2),
+w AS (SELECT days.feed, days.Date, CAST(dayofweek(days.Date) + 1 AS INT) AS day_of_week, coalesce(trips, 0) AS trips
+      FROM days LEFT JOIN d ON days.feed = d.feed AND days.Date = d.Date),
 r AS (SELECT *, row_number() OVER (PARTITION BY feed, day_of_week ORDER BY trips) AS rn,
              count(*) OVER (PARTITION BY feed, day_of_week) AS n FROM w),
 u AS (SELECT feed, day_of_week, min(CASE WHEN rn = (50 * n + 99) // 100 THEN trips END) AS usual_trips FROM r GROUP BY 1, 2)
-SELECT w.feed, Date, w.day_of_week, trips, usual_trips, trips / usual_trips AS ratio, trips < 0.5 * usual_trips AS partial
+SELECT w.feed, Date, w.day_of_week, trips, usual_trips, trips / nullif(usual_trips, 0) AS ratio, trips < 0.5 * usual_trips AS partial
 FROM w JOIN u ON w.feed = u.feed AND w.day_of_week = u.day_of_week"""
+
+PROCESSED_ZONE_REPORT = f"""WITH {CURRENT}, {_enriched('cur')}
+SELECT TransportType, Year, Month, count(*) AS trips, CAST(round(avg(Passengers)) AS DOUBLE) AS AvgPassengers,
+       count(*) FILTER (DelayCategory = 'Pas de Retard') AS on_time, count(*) FILTER (DelayCategory = 'Retard Court') AS short_delay,
+       count(*) FILTER (DelayCategory = 'Retard Moyen') AS medium_delay, count(*) FILTER (DelayCategory = 'Long Retard') AS long_delay,
+       count(*) FILTER (DelayCategory = 'Unknown') AS unknown_delay, count(*) FILTER (PeakHour = 'Peak') AS peak_trips,
+       avg(Duration_min) AS mean_duration
+FROM enriched GROUP BY ALL"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators import deliveries, enrich, quality, reports, stats
+from transitlake.operators.joins import lookup_join
+from transitlake.plans.workspace import checkpoint_root
 from transitlake.sources.tables import load_trip_tables
 from transitlake.schema import PROCESSED_COLUMNS
 
@@ -21,6 +23,13 @@ def enriched_current(spark: SparkSession, base: str) -> DataFrame:
     return enrich.enrich(cur, n_groups=tables.n_deliveries)
 
 
+def _enriched_with_own_means(tables, rows: DataFrame) -> DataFrame:
+    """Enrich a few current rows, averaging the load of no other deliveries than theirs."""
+    ids = rows.select("delivery_id").distinct()
+    whole = lookup_join(tables.trips, ids, "delivery_id", "left_semi", small_rows=tables.n_deliveries)
+    return enrich.enrich(rows, n_groups=tables.n_deliveries, means=enrich.passenger_means(whole, ["delivery_id"]))
+
+
 def route_analysis(spark: SparkSession, base: str) -> DataFrame:
     return reports.route_analysis(_current(spark, base)[1])
 
@@ -38,11 +47,22 @@ def avg_passengers_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trips_on_date(spark: SparkSession, base: str, day: str = "2023-01-01") -> DataFrame:
-    return reports.trips_on(enriched_current(spark, base), day).select(*PROCESSED_COLUMNS)
+    """Enriched trips of one day.
+
+    A date is read only if it is written as ``yyyy-MM-dd``, so the day is compared as text: the
+    scan skips other days before anything is parsed. Mean loads are taken of the files found only.
+    """
+    tables, current = _current(spark, base)
+    found = current.where(F.col("Date") == str(day))
+    return _enriched_with_own_means(tables, found).select(*PROCESSED_COLUMNS)
 
 
 def preview_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    return reports.preview(enriched_current(spark, base).select(*PROCESSED_COLUMNS), n)
+    """Any ``n`` enriched trips: the rows are taken first, then the mean loads of their files."""
+    tables, current = _current(spark, base)
+    checkpoint_root(spark)
+    taken = reports.preview(current, n).checkpoint()  # used twice, and a limit may choose other rows
+    return _enriched_with_own_means(tables, taken).select(*PROCESSED_COLUMNS)
 
 
 def sql_view(spark: SparkSession, base: str) -> DataFrame:
@@ -285,4 +305,5 @@ def daily_ridership_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_day_completeness(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
-    return reports.feed_day_completeness(_current(spark, base)[1], threshold)
+    tables, current = _current(spark, base)
+    return reports.feed_day_completeness(current, deliveries.current_deliveries(tables.landed), threshold)

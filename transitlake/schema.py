@@ -63,10 +63,3 @@ ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
 # Enriched trips as stored in the processed zone: one partition per source file.
 PROCESSED_SCHEMA = StructType(ENRICHED_SCHEMA.fields + [StructField("source_file", StringType())])
 PROCESSED_COLUMNS = [f.name for f in PROCESSED_SCHEMA.fields]
-
-LISTING_SCHEMA = StructType(
-    [
-        StructField("delivery_id", LongType()),
-        StructField("file_name", StringType()),
-    ]
-)

@@ -62,6 +62,11 @@ def relative_path(path_col, root: str):
     return F.substring_index(path_col, marker, -1)
 
 
+def plain_path(column: str):
+    """The path as it is written on storage; a scan's metadata gives it URL-encoded."""
+    return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))
+
+
 def list_zone(spark: SparkSession, raw: str) -> DataFrame:
     """One row per file waiting in the raw zone: delivery_id, file_name, landed_at, path.
 
@@ -90,7 +95,7 @@ def read_zone(spark: SparkSession, raw: str, paths: list[str] | None = None) ->
     """
     reader = spark.read.options(**CSV_OPTIONS).schema(RAW_TEXT_SCHEMA)
     df = reader.csv(paths) if paths is not None else reader.option("recursiveFileLookup", "true").csv(raw)
-    rel = relative_path(F.col("_metadata.file_path"), raw)
+    rel = relative_path(plain_path("_metadata.file_path"), raw)
     return df.select(
         strict_date("Date").alias("Date"),
         *RAW_COLUMNS[1:],
@@ -103,7 +108,7 @@ def read_zone_text(spark: SparkSession, raw: str, paths: list[str] | None = None
     """Like :func:`read_zone` but with ``Date`` left as delivered text, for enrichment."""
     reader = spark.read.options(**CSV_OPTIONS).schema(RAW_TEXT_SCHEMA)
     df = reader.csv(paths) if paths is not None else reader.option("recursiveFileLookup", "true").csv(raw)
-    rel = relative_path(F.col("_metadata.file_path"), raw)
+    rel = relative_path(plain_path("_metadata.file_path"), raw)
     return df.select(
         *RAW_COLUMNS,
         F.regexp_extract(rel, r"^[^/]+/(.*)$", 1).alias("source_file"),
@@ -111,7 +116,7 @@ def read_zone_text(spark: SparkSession, raw: str, paths: list[str] | None = None
     )
 
 
-def read_enriched(spark: SparkSession, processed: str, fmt: str = "csv") -> DataFrame:
+def read_enriched(spark: SparkSession, processed: str, fmt: str = "parquet") -> DataFrame:
     """Read the processed zone back with its declared 16-column schema plus ``source_file``."""
     reader = spark.read.schema(PROCESSED_SCHEMA).option("basePath", processed)
     if fmt == "csv":

@@ -46,28 +46,24 @@ def index_within(df: DataFrame, group: str, order_by, name: str = "row_index") -
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     # A sorted task holds a run of consecutive groups: the table has at most tasks + groups rows.
-    joined = ordered.join(F.broadcast(offsets.select("_task", group, "_offset", "_first")), ["_task", group])
+    joined = ordered.join(offsets.select("_task", group, "_offset", "_first"), ["_task", group])
     index = (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
     return joined.withColumn(name, index).drop("_task", "_pos", "_offset", "_first")
 
 
-def write_enriched(df: DataFrame, path: str, fmt: str = "csv", index_by=None, files_per_source: int | None = None) -> None:
+def write_enriched(df: DataFrame, path: str, fmt: str = "parquet", index_by=None) -> None:
     """Write enriched trips as one output folder per ``source_file``.
 
-    A rewrite of a file replaces only that file's folder. By default every task writes the rows
-    it holds, with no shuffle: delivered files and tables stored by delivery arrive in splits
-    of one file each. ``files_per_source`` clusters mixed input by file first, each file spread
-    over that many tasks so a huge file is never written by one task. With ``index_by`` a leading 0-based
-    ``row_index`` numbers the rows of each file in that order.
+    A rewrite of a file replaces only that file's folder. Rows are clustered by file, and adaptive
+    execution spreads a large file over several tasks, so the number of part files follows the data.
+    Parquet keeps every value as it is; CSV can't tell empty text from NULL. With ``index_by`` a
+    leading 0-based ``row_index`` numbers the rows of each file in that order.
     """
     cols = ENRICHED_COLUMNS
     if index_by is not None:
         df = index_within(df, "source_file", index_by)
         cols = ["row_index"] + cols
-    out = df.select(*cols, "source_file")
-    if files_per_source is not None:
-        spread = F.pmod(F.xxhash64(*cols), F.lit(files_per_source))
-        out = out.repartition(F.col("source_file"), spread)
+    out = df.select(*cols, "source_file").hint("rebalance", F.col("source_file"))
     _writer(out, fmt).partitionBy("source_file").save(path)
 
 
@@ -86,7 +82,9 @@ def _partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str, st
     return found
 
 
-def clear_outputs(spark: SparkSession, path: str, source_files: list[str], fmt: str = "csv") -> list[str]:
+def clear_outputs(
+    spark: SparkSession, path: str, source_files: list[str], fmt: str = "parquet", schema=PROCESSED_SCHEMA
+) -> list[str]:
     """Replace the outputs of ``source_files`` with empty ones.
 
     Used when the latest delivery of a file is header-only: the file now has no rows, so its
@@ -94,7 +92,6 @@ def clear_outputs(spark: SparkSession, path: str, source_files: list[str], fmt:
     Spark's writer. Returns the folders replaced.
     """
     existing = _partition_dirs(spark, path, "source_file")
-    schema = PROCESSED_SCHEMA
     empty = spark.createDataFrame([], schema).drop("source_file")
     done = []
     for name in source_files:
@@ -111,11 +108,12 @@ def clear_outputs(spark: SparkSession, path: str, source_files: list[str], fmt:
 def write_monthly(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write raw trips as one output folder per ``period`` (``MM_yyyy`` of the service date).
 
-    Rows whose date does not parse go to the NULL period folder.
+    Rows whose date does not parse go to the NULL period folder. Adaptive execution spreads a large
+    month over several tasks.
     """
     date = F.col("Date") if dict(df.dtypes)["Date"] == "date" else strict_date("Date")
     out = df.select(F.date_format(date, "MM_yyyy").alias("period"), date.alias("Date"), *RAW_COLUMNS[1:])
-    _writer(out.repartition("period"), fmt).partitionBy("period").save(path)
+    _writer(out.hint("rebalance", F.col("period")), fmt).partitionBy("period").save(path)
 
 
 def read_monthly(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -131,6 +129,9 @@ def read_monthly(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return reader.format(fmt).load(path).select("period", *RAW_COLUMNS)
 
 
+QUARANTINE_SCHEMA = "delivery_id bigint, Date string, DepartureTime string, ArrivalTime string, reasons array<string>, source_file string"
+
+
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Store quarantined lines apart from the processed output, one folder per source file.
 
@@ -142,4 +143,4 @@ def write_quarantine(df: DataFrame, path: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined lines as stored, with the columns in their usual order."""
-    return spark.read.parquet(path).select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", "reasons")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", "reasons")
