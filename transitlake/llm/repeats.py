@@ -128,8 +128,9 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int =
     """(_row, start, n) of repeated strings: ``n`` strings in a row from byte ``start`` of a text."""
     texts = _texts(docs, key, text)
     sampled = _sample(texts.drop(key), length).checkpoint()
-    # Most names occur once; all further steps leave those out.
-    again = sampled.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("name")
+    # Most names occur once; all further steps leave those out. Names are stored before they are
+    # joined, as Spark splits a frequent one only if both sides come straight from a shuffle.
+    again = sampled.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("name").checkpoint()
     sampled = sampled.join(again, "name").checkpoint()
     kinds = sampled.groupBy("name", "all").agg(
         F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("_row", "start", "n"))
@@ -137,7 +138,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int =
     whole = sampled.join(kinds.where("copies > 1").select("all"), "all", "left_semi").select("_row", "start", "n")
     # A stretch of its own may still share strings with others of its name: one of each kind is compared.
     partly = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"))
-    unsure = kinds.join(partly.where("kinds > 1 and least = 1").select("name"), "name")
+    unsure = kinds.join(partly.where("kinds > 1 and least = 1").select("name").checkpoint(), "name")
     wanted = unsure.groupBy("_row").agg(F.collect_list(F.struct("name", "start", "n")).alias("wanted"))
     # The key isn't needed here, but with it this shuffle of the texts equals that of ``cut_repeats``,
     # and Spark does it once.
