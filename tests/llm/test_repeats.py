@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from transitlake.llm import repeats
+from transitlake.llm.suffixes import suffix_order
 
 
 def _slow(texts, length):
@@ -20,8 +22,16 @@ def _slow(texts, length):
         yield len(d), sum(gone), spans, bytes(b for b, g in zip(d, gone) if not g)
 
 
-@pytest.mark.parametrize("length", [60, 400])
-def test_cuts_match_brute_force(spark, length):
+def test_suffixes_are_sorted():
+    rng = random.Random(1)
+    for _ in range(2000):
+        s = np.array([rng.randrange(1, rng.choice([2, 3, 6, 1 << 40])) for _ in range(rng.randrange(40))], np.int64)
+        assert suffix_order(s).tolist() == sorted(range(len(s)), key=lambda k: s[k:].tolist())
+
+
+@pytest.mark.parametrize("length, array", [(60, 1_000_000), (400, 1_000_000), (60, 100), (60, 5000)])
+def test_cuts_match_brute_force(spark, length, array, monkeypatch):
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", array)
     rng = random.Random(length)
     text = lambda n: "".join(rng.choice("abcdeé \n") for _ in range(n))
     texts = [text(rng.choice([5, 300, 1500])) for _ in range(20)]

@@ -1,17 +1,17 @@
 """Removes long passages that occur more than once in a corpus, byte for byte.
 
-A byte goes if a string of ``length`` bytes around it starts anywhere else too. Comparing strings
-at every byte would need many times the corpus in sorted suffixes, so, as with a difference cover,
-only sampled positions are sorted and named, and the others are judged from the sampled one near
-them. The sample is chosen by content: each string of ``length`` bytes belongs to the position
-within it whose next bytes hash lowest, so equal strings have their sampled position at the same
-place. Strings in a row that share a sampled position form a stretch.
-
-1. Stretches are named by the bytes at the sampled position and by all their bytes. One whose
-   bytes occur twice is repeated as a whole; one whose sampled bytes occur once is unique.
-2. Where a name also has stretches that occur once, near the ends of repeated passages, one of each
-   kind is gathered, and their strings are compared one by one.
-3. What is repeated is joined to the texts again and cut out.
+A byte goes if a string of ``length`` bytes around it starts anywhere else too. Equal strings are
+neighbours in a suffix array. One array of a whole corpus would have to be sorted across the cluster
+many times over, so strings are first dealt out such that equal ones meet, and each task builds
+suffix arrays of its own by the difference-cover method.
+
+1. A string belongs to the position within it whose next bytes hash lowest; equal strings have it at
+   the same place. Strings in a row with the same such position form a stretch, named by these bytes.
+2. A name that occurs once has no repeated strings. A stretch whose bytes all occur twice is repeated
+   as a whole. Of the other names, near the ends of repeated passages, one stretch of each kind goes
+   on.
+3. Tasks sort the suffixes of these and compare adjacent prefixes.
+4. What is repeated is joined to the texts again and cut out.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm.suffixes import prefix_fingerprints, repeated_starts
 from transitlake.llm.texts import map_texts
 from transitlake.plans.workspace import checkpoint_root
 
 LENGTH = 400
+ARRAY_BYTES = 1_000_000  # text of one suffix array; one name may take it to twice that
 GRAM = 32  # bytes that name a sampled position
 CHUNK = 1 << 20  # strings of one text that are sampled at once
 PLACE = CHUNK * 2 - 1
@@ -86,34 +88,41 @@ def _sample(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _compare(slices: DataFrame, length: int) -> DataFrame:
-    """Strings that occur twice among slices of one name, as (_row, start, n)."""
+    """Strings that occur twice among slices of one name, as (_row, start, n).
+
+    Names are taken together until they fill a suffix array. A single name that would need a far
+    larger one is compared by the fingerprints of its strings alone, which take less memory.
+    """
     names, types = ["_row", "start", "n"], [pa.int64(), pa.int64(), pa.int32()]
 
-    def repeated(group: list[tuple[int, int, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
-        if len(group) < 2:
-            return
-        _, back, count = np.unique(np.concatenate([h for _, _, h in group]), return_inverse=True, return_counts=True)
-        twice, at = count[back] > 1, 0
-        for row, start, hashes in group:
-            own = np.flatnonzero(np.diff(np.r_[False, twice[at : at + len(hashes)], False].astype(np.int8)))
-            at += len(hashes)
+    def repeated(group: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
+        count = np.array([len(data) - length + 1 for _, _, data in group])
+        if sum(len(data) for _, _, data in group) <= 2 * ARRAY_BYTES:
+            text = np.frombuffer(b"".join(data for _, _, data in group), np.uint8)
+            first = np.cumsum(count + length - 1) - (count + length - 1)
+            starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            twice = repeated_starts(text, starts, length)
+        else:
+            prefixes = np.concatenate([prefix_fingerprints(np.frombuffer(data, np.uint8), length) for _, _, data in group])
+            _, back, copies = np.unique(prefixes, return_inverse=True, return_counts=True)
+            twice = copies[back] > 1
+        for (row, start, _), end, n in zip(group, np.cumsum(count).tolist(), count.tolist(), strict=True):
+            own = np.flatnonzero(np.diff(np.r_[False, twice[end - n : end], False].astype(np.int8)))
             for low, high in zip(own[::2].tolist(), own[1::2].tolist()):
                 yield row, start + low, high - low
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, group, last = [], [], None
+        group, size, last = [], 0, None
         for batch in batches:
-            for name, row, start, data in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                if name != last:
-                    held += repeated(group)
-                    group, last = [], name
-                    if len(held) > 20_000:
-                        yield _packed(held, types, names)
-                        held = []
-                strings = len(data) - length + 1
-                view = memoryview(data)
-                group.append((row, start, np.fromiter((xxhash.xxh3_64_intdigest(view[k : k + length]) for k in range(strings)), np.uint64, strings)))
-        yield _packed([*held, *repeated(group)], types, names)
+            for name, row, start, data in zip(*(batch.column(k) for k in range(4))):
+                if name != last and size > ARRAY_BYTES:
+                    yield _packed(list(repeated(group)), types, names)
+                    group, size = [], 0
+                last = name
+                group.append((row.as_py(), start.as_py(), data.as_py()))
+                size += len(group[-1][2])
+        if group:
+            yield _packed(list(repeated(group)), types, names)
 
     return slices.repartition("name").sortWithinPartitions("name").mapInArrow(run, "_row bigint, start bigint, n int")
 
