@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlake.functions.names import MONTHLY_NAME, covered_month, covered_year
-from transitlake.operators import deliveries, reports
+from transitlake.operators import deliveries, repair, reports
 from transitlake.operators.enrich import enrich
 from transitlake.operators.joins import lookup_join
 from transitlake.plans.workspace import checkpoint_root, new_workspace
@@ -81,6 +81,17 @@ def processed_zone_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.processed_by_type(processed_scan(spark, base))
 
 
+def repaired_trip_table(spark: SparkSession, base: str) -> DataFrame:
+    """Repair the current rows, store them as one clean trip table, and read that."""
+    path = f"{new_workspace(spark, 'repaired')}/trips"
+    repair.repaired_trips(deliveries.current_rows(load_trip_tables(spark, base))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def vehicles_in_service(spark: SparkSession, base: str) -> DataFrame:
+    return repair.vehicles_in_service(repaired_trip_table(spark, base))
+
+
 def csv_sink_indexed(spark: SparkSession, base: str) -> DataFrame:
     """Enriched current rows written per file with a 0-based ``row_index``, read back."""
     tables = load_trip_tables(spark, base)
