@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
-from transitlake.plans.incremental import merge_deliveries
+from transitlake.operators.reports import route_analysis
+from transitlake.plans.incremental import merge_deliveries, report_from_steps
 from transitlake.schema import RAW_COLUMNS
 from transitlake.sources.files import read_trips
 from transitlake.sources.sinks import index_within, read_monthly, write_monthly
@@ -59,13 +61,19 @@ def _tables(spark, deliveries):
     return TripTables(trips, landed_df)
 
 
-def test_merged_report_resumes_and_retracts(spark, scratch):
-    landed = [(1, "a/jan.csv", 1, golden.JAN), (2, "a/feb.csv", 2, golden.FEB), (3, "a/jan.csv", 3, golden.JAN[:1]), (4, "a/feb.csv", 4, [])]
-    tables = _tables(spark, landed)
-    state = f"{scratch}/state"
-    partial = {tuple(r) for r in merge_deliveries(spark, _tables(spark, landed[:2]), state).collect()}
-    assert partial == golden.ROUTE_REPORT
-    final = {tuple(r) for r in merge_deliveries(spark, tables, state).collect()}
-    assert final == {("Route_1", 0, 10, 1)}
-    again = {tuple(r) for r in merge_deliveries(spark, tables, state).collect()}
-    assert again == final
+def test_report_is_right_after_every_merged_delivery(spark, scratch):
+    landed = [
+        (1, "a/jan.csv", 1, golden.JAN), (2, "a/feb.csv", 2, golden.FEB), (3, "a/jan.csv", 3, golden.JAN[:1]),
+        (5, "b/mar.csv", 4, []), (4, "a/feb.csv", 4, []), (6, "a/feb.csv", 5, golden.FEB[:2]), (7, "a/jan.csv", 6, golden.JAN),
+    ]
+    landed.sort(key=lambda d: (d[2], d[0]))
+    for run, known in enumerate((2, 5, 7, 7)):
+        steps = merge_deliveries(spark, _tables(spark, landed[:known]), f"{scratch}/state")
+        assert steps.select("delivery_id").distinct().count() == known, run
+    for k in range(1, len(landed) + 1):
+        current = {name: delivery for delivery, name, _, _ in landed[:k]}
+        trips = _tables(spark, landed).trips.where(F.col("delivery_id").isin(list(current.values())))
+        until = F.col("delivery_id").isin([d[0] for d in landed[:k]])
+        got = sorted(map(str, report_from_steps(steps, until).collect()))
+        assert got == sorted(map(str, route_analysis(trips).collect())), k
+    assert {tuple(r) for r in report_from_steps(steps, F.col("delivery_id") <= 2).collect()} == golden.ROUTE_REPORT

@@ -10,8 +10,8 @@ from transitlake.functions.clock import clock_hour, clock_minute
 from transitlake.functions.names import feed_of
 from transitlake.schema import RAW_COLUMNS
 
-# Leading or trailing white space, the no-break spaces included.
-EDGE_SPACE = r"^[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+\z"
+# White space, the no-break spaces included.
+SPACES = "\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 LABEL_COLUMNS = ["TransportType", "Route", "DepartureStation", "ArrivalStation"]
 
@@ -92,7 +92,7 @@ def label_variants(df: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
         .groupBy("column_name", "raw")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    canon = F.lower(F.regexp_replace("raw", EDGE_SPACE, ""))
+    canon = F.lower(F.btrim("raw", F.lit(SPACES)))
     grouped = raw.groupBy("column_name", canon.alias("canonical")).agg(
         F.array_sort(F.collect_list("raw")).alias("variants"),
         F.sum("_rows").cast("bigint").alias("rows"),
