@@ -33,7 +33,7 @@ def test_distinct_stations_estimate(spark, data_dir):
     est = {r.Route: (r.est_stations, r.trips) for r in reports.approx_distinct_stations_per_route(spark, base).collect()}
     exact = defaultdict(set)
     trips = defaultdict(int)
-    for r in load_trip_tables(spark, base).trips.select("Route", "DepartureStation", "ArrivalStation").collect():
+    for r in current_rows(load_trip_tables(spark, base)).select("Route", "DepartureStation", "ArrivalStation").collect():
         if r.Route is None:
             continue
         trips[r.Route] += 1

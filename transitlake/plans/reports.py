@@ -156,7 +156,7 @@ def feed_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_stations_per_route(spark: SparkSession, base: str) -> DataFrame:
-    return stats.approx_distinct_stations(load_trip_tables(spark, base).trips)
+    return stats.approx_distinct_stations(_current(spark, base)[1])
 
 
 def label_variants(spark: SparkSession, base: str) -> DataFrame:
