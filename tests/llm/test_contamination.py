@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,18 @@ def test_hits_match_brute_force(spark, pass_bytes, monkeypatch):
         assert (r.n_words, r.hits, r["items"]) == _slow(docs[r.doc_id], items), docs[r.doc_id]
 
 
+def test_a_text_longer_than_one_index_is_searched_whole(monkeypatch):
+    monkeypatch.setattr(contamination, "SHARD_WORDS", 7)
+    for seed in range(5, 20):
+        rng = random.Random(seed)
+        items = [(None, " ".join(rng.choice("abcd") for _ in range(n)).encode()) for n in (2, 3, 3, 9)]
+        windows = contamination.Windows(items, 3)
+        words = [rng.choice([0, 1, 1, 2, 2, 3, 3, 4, 4]) for _ in range(60)] + [0]
+        found = {(int(k), int(at)) for k, at in zip(*windows.search(np.array(words, np.int32)), strict=True)}
+        patterns = [[int(w) for w in row if w] for row in windows.table]
+        assert found == {(k, at) for k, p in enumerate(patterns) for at in range(len(words)) if words[at : at + len(p)] == p}
+
+
 def test_passages_are_cut_out(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame(

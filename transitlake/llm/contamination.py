@@ -59,7 +59,8 @@ class Windows:
         found = [np.zeros((2, 0), np.int64)]
         for start in range(0, len(place), SHARD_WORDS):
             part = place[start : start + SHARD_WORDS + self.table.shape[1] - 1]
-            window, at = FmIndex(words[part], len(self.number)).find(self.table)
+            # A part may end within a text; the index needs a break there too.
+            window, at = FmIndex(np.append(words[part], 0), len(self.number)).find(self.table)
             found.append(np.stack([window, part[at]]))
         return np.concatenate(found, axis=1)
 
