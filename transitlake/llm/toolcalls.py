@@ -51,15 +51,30 @@ def problems(value: object, schema: dict, at: str = "arguments") -> list[str]:
     return found
 
 
+def _circling(needs: DataFrame) -> DataFrame:
+    """(chat, id) of the calls in or behind a circle, from (chat, id, need).
+
+    Each round drops needs for calls that wait for nothing. A need for a call that waits for just one
+    other is passed on to that one, so a long chain takes few rounds.
+    """
+    left, before = needs.count(), None
+    while left != before:
+        waits = needs.groupBy("chat", F.col("id").alias("need")).agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("next"))
+        further = F.when(F.col("n") == 1, F.col("next")).otherwise(F.col("need")).alias("need")
+        needs = needs.join(waits, ["chat", "need"]).select(*CALL, further).distinct().checkpoint()
+        left, before = needs.count(), left
+    return needs.select(*CALL).distinct()
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """(chat, id, step, late): the place of each call within its turn, and if it needs a later turn.
 
-    Calls in or behind a circle have no step. Rounds are only as many as calls of one turn that wait
-    for each other in a row.
+    Calls in or behind a circle, of one turn or several, have no step. Rounds of ordering are only as
+    many as calls of one turn that wait for each other in a row.
     """
     needs = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1)))
     ids = calls.select("chat", F.col("id").alias("need"), F.col("turn").alias("need_turn"))
-    wanted = calls.select(*CALL, "turn", F.explode(needs).alias("need")).join(ids, ["chat", "need"]).where("need_turn >= turn").checkpoint()
+    wanted = calls.select(*CALL, "turn", F.explode(needs).alias("need")).join(ids, ["chat", "need"]).checkpoint()
     late = wanted.where("need_turn > turn").select(*CALL).distinct().withColumn("late", F.lit(True))
     waiting = wanted.where("need_turn = turn").select(*CALL, "need")
     blocked = waiting.select(*CALL).distinct().checkpoint()
@@ -72,7 +87,10 @@ def _steps(calls: DataFrame) -> DataFrame:
             break
         placed = placed.unionByName(ready).checkpoint()
         blocked = blocked.join(ready, CALL, "left_anti").checkpoint()
-    return placed.join(late, CALL, "full")
+    # Needs of earlier turns alone can't close a circle: only chats with others that are unmet may have one.
+    suspects = late.select("chat").union(blocked.select("chat")).distinct()
+    circling = _circling(wanted.join(suspects, "chat", "left_semi").select(*CALL, "need").checkpoint())
+    return placed.join(circling, CALL, "left_anti").join(late, CALL, "full")
 
 
 def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
