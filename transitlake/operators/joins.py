@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Largest lookup table, in rows, that is shipped whole to every task. A per-delivery or per-file
 # lookup holds a key and a few numbers per row, so this stays well under the broadcast limit.
 BROADCAST_MAX_ROWS = 2_000_000
+# Free text in a lookup table can be long, so its bytes are bounded too.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner", small_rows: int | None = None):
@@ -20,3 +22,10 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner", small_
     if small_rows is not None and small_rows <= BROADCAST_MAX_ROWS:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def rows_if_small(lookup: DataFrame, *texts: str) -> int | None:
+    """The number of rows of a lookup table, or None if its text columns are too long to broadcast it."""
+    size = F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(0)).cast("bigint"))
+    found = lookup.agg(F.count(F.lit(1)).alias("rows"), size.alias("bytes")).first()
+    return found["rows"] if (found["bytes"] or 0) <= BROADCAST_MAX_BYTES else None
