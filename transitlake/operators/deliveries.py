@@ -192,3 +192,34 @@ def redelivery_changes(tables: TripTables) -> DataFrame:
         F.coalesce(F.col("a.n_after"), F.lit(0)).cast("bigint").alias("n_after"),
     )
     return out.where(F.col("n_before") != F.col("n_after"))
+
+
+SAME_TRIP = ["Date", "TransportType", "Route", "DepartureTime", "DepartureStation", "ArrivalStation"]
+CORRECTED = ["ArrivalTime", "Passengers", "Delay"]
+
+
+def correction_pairs(tables: TripTables) -> DataFrame:
+    """Each line that a redelivery changed beside the line of the delivery before that it corrects.
+
+    Lines are distinct, and those in both deliveries are left out. An old and a new line can pair if
+    they agree in ``SAME_TRIP``; where several do, both sides are ordered and paired one by one, so
+    every line has at most one partner. Lines without a partner were removed or added. All comes from
+    grouping, in which nulls are equal, so no line meets more than its own few alternatives.
+    """
+    pairs = previous_delivery(tables.landed).where(F.col("previous_delivery_id").isNotNull())
+    pair = ["delivery_id", "previous_delivery_id"]
+    sides = pairs.select(*pair, F.explode(F.array(
+        F.struct(F.col("previous_delivery_id").alias("lines_of"), F.lit("old").alias("side")), F.struct(F.col("delivery_id").alias("lines_of"), F.lit("new").alias("side"))
+    )).alias("_")).select(*pair, "_.*")
+    trips = tables.trips.withColumnRenamed("delivery_id", "lines_of")
+    lines = lookup_join(trips, sides, "lines_of", small_rows=2 * tables.n_deliveries)
+    changed = lines.groupBy(*pair, *SAME_TRIP, *CORRECTED).agg(F.min("side").alias("side"), F.max("side").alias("_other")).where("side = _other")
+    place = F.row_number().over(Window.partitionBy(*pair, *SAME_TRIP, "side").orderBy("Delay", "Passengers", "ArrivalTime"))
+    values = F.struct(*CORRECTED)
+    matched = changed.withColumn("place", place).groupBy(*pair, *SAME_TRIP, "place").agg(
+        F.max(F.when(F.col("side") == "old", values)).alias("old"), F.max(F.when(F.col("side") == "new", values)).alias("new")
+    )
+    status = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("corrected")
+    return matched.select(
+        *pair, status.alias("status"), *SAME_TRIP, *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in CORRECTED for side in ("old", "new"))
+    )

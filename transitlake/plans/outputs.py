@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlake.functions.names import MONTHLY_NAME, covered_month, covered_year
-from transitlake.operators import deliveries, journeys, repair, reports
+from transitlake.operators import deliveries, duties, journeys, repair, reports
 from transitlake.operators.enrich import enrich
 from transitlake.operators.joins import lookup_join
 from transitlake.plans.workspace import checkpoint_root, new_workspace
@@ -92,6 +92,10 @@ def vehicles_in_service(spark: SparkSession, base: str) -> DataFrame:
     return repair.vehicles_in_service(repaired_trip_table(spark, base))
 
 
+def vehicle_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return duties.vehicle_blocks(repaired_trip_table(spark, base))
+
+
 def earliest_arrivals(spark: SparkSession, base: str, origin: str = "Station_1") -> DataFrame:
     return journeys.earliest_arrivals(repaired_trip_table(spark, base), origin)
 

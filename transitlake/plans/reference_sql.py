@@ -363,6 +363,27 @@ j AS (SELECT coalesce(a.delivery_id, b.delivery_id) AS delivery_id,
         AND a.ArrivalStation IS NOT DISTINCT FROM b.ArrivalStation AND a.Delay IS NOT DISTINCT FROM b.Delay)
 SELECT * FROM j WHERE n_before <> n_after"""
 
+CORRECTION_PAIRS = """WITH pairs AS (
+  SELECT * FROM (SELECT delivery_id, lag(delivery_id) OVER (PARTITION BY file_name ORDER BY landed_at, delivery_id) AS previous_delivery_id
+                 FROM landed_files) WHERE previous_delivery_id IS NOT NULL),
+o AS (SELECT DISTINCT p.delivery_id, p.previous_delivery_id, t.* EXCLUDE (delivery_id)
+      FROM pairs p JOIN trip_records t ON t.delivery_id = p.previous_delivery_id),
+n AS (SELECT DISTINCT p.delivery_id, p.previous_delivery_id, t.* EXCLUDE (delivery_id) FROM pairs p JOIN trip_records t USING (delivery_id)),
+o1 AS (SELECT *, row_number() OVER (PARTITION BY delivery_id, Date, TransportType, Route, DepartureTime, DepartureStation, ArrivalStation
+         ORDER BY Delay NULLS FIRST, Passengers NULLS FIRST, ArrivalTime NULLS FIRST) AS k FROM (SELECT * FROM o EXCEPT SELECT * FROM n)),
+n1 AS (SELECT *, row_number() OVER (PARTITION BY delivery_id, Date, TransportType, Route, DepartureTime, DepartureStation, ArrivalStation
+         ORDER BY Delay NULLS FIRST, Passengers NULLS FIRST, ArrivalTime NULLS FIRST) AS k FROM (SELECT * FROM n EXCEPT SELECT * FROM o))
+SELECT coalesce(o1.delivery_id, n1.delivery_id) AS delivery_id, coalesce(o1.previous_delivery_id, n1.previous_delivery_id) AS previous_delivery_id,
+       CASE WHEN n1.k IS NULL THEN 'removed' WHEN o1.k IS NULL THEN 'added' ELSE 'corrected' END AS status,
+       coalesce(o1.Date, n1.Date) AS Date, coalesce(o1.TransportType, n1.TransportType) AS TransportType, coalesce(o1.Route, n1.Route) AS Route,
+       coalesce(o1.DepartureTime, n1.DepartureTime) AS DepartureTime, coalesce(o1.DepartureStation, n1.DepartureStation) AS DepartureStation,
+       coalesce(o1.ArrivalStation, n1.ArrivalStation) AS ArrivalStation, o1.ArrivalTime AS old_ArrivalTime, n1.ArrivalTime AS new_ArrivalTime,
+       o1.Passengers AS old_Passengers, n1.Passengers AS new_Passengers, o1.Delay AS old_Delay, n1.Delay AS new_Delay
+FROM o1 FULL JOIN n1 ON o1.delivery_id = n1.delivery_id AND o1.k = n1.k AND o1.Date IS NOT DISTINCT FROM n1.Date
+  AND o1.TransportType IS NOT DISTINCT FROM n1.TransportType AND o1.Route IS NOT DISTINCT FROM n1.Route
+  AND o1.DepartureTime IS NOT DISTINCT FROM n1.DepartureTime AND o1.DepartureStation IS NOT DISTINCT FROM n1.DepartureStation
+  AND o1.ArrivalStation IS NOT DISTINCT FROM n1.ArrivalStation"""
+
 _EDGE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 LABEL_VARIANTS = f"""WITH u AS (

@@ -271,6 +271,10 @@ def redelivery_changes(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.redelivery_changes(load_trip_tables(spark, base))
 
 
+def correction_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return deliveries.correction_pairs(load_trip_tables(spark, base))
+
+
 # Station network and learned models.
 
 
