@@ -384,6 +384,13 @@ FROM o1 FULL JOIN n1 ON o1.delivery_id = n1.delivery_id AND o1.k = n1.k AND o1.D
   AND o1.DepartureTime IS NOT DISTINCT FROM n1.DepartureTime AND o1.DepartureStation IS NOT DISTINCT FROM n1.DepartureStation
   AND o1.ArrivalStation IS NOT DISTINCT FROM n1.ArrivalStation"""
 
+UNARCHIVED_IN_TIME = """WITH d AS (SELECT *, landed_at + INTERVAL 24 HOUR AS due_at FROM landed_files),
+seen AS (SELECT greatest((SELECT max(landed_at) FROM landed_files), (SELECT max(logged_at) FROM ingest_log)) AS latest),
+r AS (SELECT d.delivery_id, bool_or(stage = 'archived') AS archived, last(stage ORDER BY logged_at, log_id) AS last_stage
+      FROM d JOIN ingest_log l ON l.delivery_id = d.delivery_id AND l.logged_at <= d.due_at GROUP BY ALL)
+SELECT d.delivery_id, file_name, landed_at, due_at, last_stage FROM d CROSS JOIN seen LEFT JOIN r USING (delivery_id)
+WHERE due_at < latest AND NOT coalesce(archived, false)"""
+
 _EDGE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 LABEL_VARIANTS = f"""WITH u AS (
