@@ -1,16 +1,19 @@
-"""Graphs over distinct pairs: connected components and hop distances, here of the station network.
+"""Graphs over distinct pairs: components, hop distances and importance, here of the station network.
 
-Both algorithms iterate over distinct pairs (never over trips) until nothing changes and cut the
+All algorithms iterate over distinct pairs (never over trips) until nothing changes and cut the
 lineage with a checkpoint to shared storage after every round, so a lost executor costs one
 round, not the whole history of the loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.plans.workspace import checkpoint_root
+from transitlake.sources.sinks import index_within
+
+FOLLOWED = 0.85  # share of travellers who go on from a station along its trips
 
 
 def station_pairs(trips: DataFrame) -> DataFrame:
@@ -96,3 +99,33 @@ def hops_from(trips: DataFrame, origin: str = "Station_1") -> DataFrame:
         )
         reached = reached.unionByName(frontier)
     return reached
+
+
+def station_importance(repaired: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Each station's share of travellers if journeys go on from trip to trip, and its rank.
+
+    From a station, ``FOLLOWED`` of the travellers go on as its passengers do and the others anywhere,
+    as all do where no trip leaves. Rounds over the summed flows between stations go on until the
+    shares move by less than ``tolerance`` in total.
+    """
+    checkpoint_root(repaired.sparkSession)
+    rides = repaired.dropna(subset=["DepartureStation", "ArrivalStation", "Passengers"]).where("DepartureStation != ArrivalStation")
+    flows = rides.groupBy(F.col("DepartureStation").alias("src"), F.col("ArrivalStation").alias("dst")).agg(F.sum("Passengers").alias("flow"))
+    flows = flows.select("src", "dst", (F.col("flow") / F.sum("flow").over(Window.partitionBy("src"))).alias("part")).checkpoint()
+    known = flows.select(F.explode(F.array("src", "dst")).alias("station")).distinct().checkpoint()
+    n = known.count()
+    shares, moved = known.withColumn("importance", F.lit(1.0) / F.lit(float(n or 1))), float(n)
+    while moved > tolerance:
+        came = flows.join(shares, F.col("src") == F.col("station")).groupBy(F.col("dst").alias("station")).agg(
+            F.sum(F.col("importance") * F.col("part")).alias("came")
+        ).checkpoint()
+        # Whoever didn't come along a trip was at a station without any.
+        stranded = 1 - (came.agg(F.sum("came")).first()[0] or 0.0)
+        anywhere = (1 - FOLLOWED + FOLLOWED * stranded) / n
+        new = FOLLOWED * F.coalesce("came", F.lit(0.0)) + anywhere
+        step = shares.join(came, "station", "left").select("station", new.alias("importance"), F.abs(new - F.col("importance")).alias("by")).checkpoint()
+        moved = step.agg(F.sum("by")).first()[0]
+        shares = step.drop("by")
+    placed = index_within(shares.select("station", "importance", (-F.col("importance")).alias("_down"), F.lit(0).alias("_all")), "_all", ["_down"], "_at")
+    rank = F.min("_at").over(Window.partitionBy("importance")) + 1
+    return placed.select("station", "importance", rank.cast("int").alias("rank"))

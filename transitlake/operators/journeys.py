@@ -1,6 +1,6 @@
-"""Journeys over several trips: earliest arrivals from a station, and connections that delays break.
+"""Journeys: earliest arrivals from a station, connections that delays break, and waiting times.
 
-Both take repaired trips: dates, minutes of the service day and one spelling per label.
+All take repaired trips: dates, minutes of the service day and one spelling per label.
 """
 
 from __future__ import annotations
@@ -89,3 +89,18 @@ def missed_connections(repaired: DataFrame, max_wait: int = 30) -> DataFrame:
     return counted.groupBy("station", "Route").agg(
         F.sum(F.col("all") * others).alias("connections"), F.sum(F.col("missed") * others).alias("missed")
     ).where("connections > 0")
+
+
+def passenger_waiting_times(repaired: DataFrame) -> DataFrame:
+    """Per station and route: the gaps between departures, and the wait of passengers who come at random.
+
+    Long gaps catch more passengers than short ones, so the mean wait is the sum of squared gaps over
+    twice their sum. Departures in one minute count as one, and gaps don't span days.
+    """
+    leaving = repaired.select(F.col("DepartureStation").alias("station"), "Route", "Date", "departure_min").dropna().distinct()
+    before = F.lag("departure_min").over(Window.partitionBy("station", "Route", "Date").orderBy("departure_min"))
+    gaps = leaving.withColumn("gap", F.col("departure_min") - before).where("gap is not null")
+    return gaps.groupBy("station", "Route").agg(
+        F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap"), F.max("gap").alias("longest_gap"),
+        (F.sum(F.col("gap").cast("bigint") * F.col("gap")) / (2 * F.sum("gap"))).alias("mean_wait"),
+    )

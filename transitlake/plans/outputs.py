@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlake.functions.names import MONTHLY_NAME, covered_month, covered_year
-from transitlake.operators import deliveries, duties, journeys, repair, reports
+from transitlake.operators import deliveries, duties, graph, journeys, repair, reports, trends
 from transitlake.operators.enrich import enrich
 from transitlake.operators.joins import lookup_join
 from transitlake.plans.workspace import checkpoint_root, new_workspace
@@ -104,6 +104,22 @@ def missed_connections(spark: SparkSession, base: str, max_wait: int = 30) -> Da
     return journeys.missed_connections(repaired_trip_table(spark, base), max_wait)
 
 
+def passenger_waiting_times(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.passenger_waiting_times(repaired_trip_table(spark, base))
+
+
+def station_importance(spark: SparkSession, base: str) -> DataFrame:
+    return graph.station_importance(repaired_trip_table(spark, base))
+
+
+def delay_change_points(spark: SparkSession, base: str, min_days: int = 14, penalty: float = 200.0) -> DataFrame:
+    return trends.delay_change_points(repaired_trip_table(spark, base), min_days, penalty)
+
+
+def ridership_cube(spark: SparkSession, base: str) -> DataFrame:
+    return trends.ridership_cube(repaired_trip_table(spark, base))
+
+
 def csv_sink_indexed(spark: SparkSession, base: str) -> DataFrame:
     """Enriched current rows written per file with a 0-based ``row_index``, read back."""
     tables = load_trip_tables(spark, base)

@@ -391,6 +391,19 @@ r AS (SELECT d.delivery_id, bool_or(stage = 'archived') AS archived, last(stage
 SELECT d.delivery_id, file_name, landed_at, due_at, last_stage FROM d CROSS JOIN seen LEFT JOIN r USING (delivery_id)
 WHERE due_at < latest AND NOT coalesce(archived, false)"""
 
+RESTATED_MONTH_FIGURES = r"""WITH f AS (
+  SELECT *, make_date(regexp_extract(file_name, '_(\d{4})\.csv$', 1)::INT, regexp_extract(file_name, '_(\d{2})_\d{4}\.csv$', 1)::INT, 1) AS month_start
+  FROM landed_files WHERE regexp_matches(file_name, 'rawTransportDataOf_(0[1-9]|1[0-2])_[0-9]{4}\.csv$')),
+a AS (SELECT * FROM f WHERE landed_at < month_start + INTERVAL 1 MONTH + INTERVAL 5 DAY
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) = 1),
+b AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) = 1),
+ga AS (SELECT month_start, Route, count(*) AS n, sum(Passengers) AS p, avg(Delay) AS d FROM a JOIN trip_records USING (delivery_id) GROUP BY ALL),
+gb AS (SELECT month_start, Route, count(*) AS n, sum(Passengers) AS p, avg(Delay) AS d FROM b JOIN trip_records USING (delivery_id) GROUP BY ALL)
+SELECT coalesce(ga.month_start, gb.month_start) AS month_start, coalesce(ga.Route, gb.Route) AS Route,
+       coalesce(ga.n, 0) AS trips_first, coalesce(gb.n, 0) AS trips_now, ga.p AS passengers_first, gb.p AS passengers_now,
+       ga.d AS mean_delay_first, gb.d AS mean_delay_now
+FROM ga FULL JOIN gb ON ga.month_start = gb.month_start AND ga.Route IS NOT DISTINCT FROM gb.Route"""
+
 _EDGE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 LABEL_VARIANTS = f"""WITH u AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import deliveries, enrich, quality, reports, stats
+from transitlake.operators import deliveries, enrich, quality, reports, stats, trends
 from transitlake.operators.joins import lookup_join
 from transitlake.plans.workspace import checkpoint_root
 from transitlake.sources.tables import load_trip_tables
@@ -275,6 +275,10 @@ def correction_pairs(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.correction_pairs(load_trip_tables(spark, base))
 
 
+def restated_month_figures(spark: SparkSession, base: str, days: int = 5) -> DataFrame:
+    return trends.restated_month_figures(load_trip_tables(spark, base), days)
+
+
 # Station network and learned models.
 
 
