@@ -5,10 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from transitlake.operators.reports import route_analysis
+from transitlake.plans import outputs
 from transitlake.plans.incremental import merge_deliveries, report_from_steps
 from transitlake.schema import RAW_COLUMNS
-from transitlake.sources.files import read_trips
-from transitlake.sources.sinks import index_within, read_monthly, write_monthly
+from transitlake.sources.files import read_enriched, read_trips
+from transitlake.sources.sinks import index_within, read_monthly, write_enriched, write_monthly
 from transitlake.sources.tables import TripTables
 
 import golden
@@ -77,3 +78,17 @@ def test_report_is_right_after_every_merged_delivery(spark, scratch):
         got = sorted(map(str, report_from_steps(steps, until).collect()))
         assert got == sorted(map(str, route_analysis(trips).collect())), k
     assert {tuple(r) for r in report_from_steps(steps, F.col("delivery_id") <= 2).collect()} == golden.ROUTE_REPORT
+
+
+def test_each_run_replaces_the_files_that_changed(spark, scratch, monkeypatch):
+    landed = [(1, "a/jan.csv", 1, golden.JAN), (2, "a/feb.csv", 2, golden.FEB), (3, "b/mar.csv", 3, golden.JAN[:2])]
+    zone, writes = f"{scratch}/processed", []
+    monkeypatch.setattr(outputs, "write_enriched", lambda *args, **named: writes.append(1) or write_enriched(*args, **named))
+    for more in ([], [(4, "a/jan.csv", 4, golden.JAN[:1]), (5, "a/feb.csv", 5, golden.FEB), (6, "a/feb.csv", 6, []), (7, "c/new.csv", 7, [])]):
+        landed += more
+        rows = outputs.upsert_by_file(spark, _tables(spark, landed), zone)
+        current = {name: (delivery, len(lines)) for delivery, name, _, lines in landed}
+        got = rows.groupBy("source_file", "delivery_id").count().collect()
+        assert {(r.source_file, r.delivery_id, r["count"]) for r in got} == {(name, *of) for name, of in current.items() if of[1]}
+        assert read_enriched(spark, zone).count() == rows.count()
+    assert len(writes) == 2

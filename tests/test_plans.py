@@ -39,7 +39,8 @@ def test_day_filter_reaches_the_processed_scan(spark, data_dir, scratch):
     write_enriched(reports.enrich_trips(spark, base), f"{scratch}/processed", fmt="parquet")
     day = ops.trips_on(read_enriched(spark, f"{scratch}/processed", fmt="parquet"), "2023-01-01")
     plan = _plan(day)
-    assert "PushedFilters: [IsNotNull(Date), EqualTo(Date," in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "IsNotNull(Date)" in pushed and "EqualTo(Date,2023-01-01)" in pushed
     assert day.count() == day.where("Date = DATE'2023-01-01'").count() > 0
 
 

@@ -16,20 +16,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _valid(c) -> Column:
+    """The text of a valid clock, else empty text."""
+    return F.regexp_extract(_col(c), CLOCK_PATTERN, 0)
+
+
 def clock_hour(c) -> Column:
     """Hour of a valid clock as int (may exceed 23), else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_extract(c, CLOCK_PATTERN, 1).cast("int"))
+    return F.substring_index(_valid(c), ":", 1).try_cast("int")
 
 
 def clock_minute(c) -> Column:
     """Minute of a valid clock as int, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_extract(c, CLOCK_PATTERN, 2).cast("int"))
+    return F.right(_valid(c), F.lit(2)).try_cast("int")
 
 
 def clock_minutes(c) -> Column:
-    """Minutes since the start of the service day, ``hour * 60 + minute``, unwrapped."""
+    """Minutes since the start of the service day, ``hour * 60 + minute``, unwrapped.
+
+    Minutes are below 60, so hour and minute can be had from this without reading the clock again.
+    """
     return clock_hour(c) * 60 + clock_minute(c)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from transitlake.functions.calendar import calendar_parts, strict_date
-from transitlake.functions.clock import clock_hour, clock_minute, clock_minutes, format_clock
+from transitlake.functions.clock import clock_minutes, format_clock
 from transitlake.functions.delay import delay_category
 from transitlake.operators.joins import lookup_join
 from transitlake.schema import ENRICHED_COLUMNS
@@ -84,24 +84,23 @@ def enrich(
     the peak flag compares each trip with the mean load of its own group (one delivered file
     by default). Columns listed in ``keep`` that exist are carried after the sixteen.
     """
-    # Each clock is parsed once into integer parts; every derived column reads those parts.
+    # Each clock is parsed once, into minutes; every derived column is reckoned from those.
     keep_cols = [c for c in df.columns if c not in ("DepartureTime", "ArrivalTime", "Date")]
     date = strict_date("Date") if isinstance(df.schema["Date"].dataType, StringType) else F.col("Date")
     parts = df.select(
         *keep_cols,
-        clock_hour("DepartureTime").alias("_dh"),
-        clock_minute("DepartureTime").alias("_dm"),
-        clock_hour("ArrivalTime").alias("_ah"),
-        clock_minute("ArrivalTime").alias("_am"),
+        clock_minutes("DepartureTime").alias("_departure"),
+        clock_minutes("ArrivalTime").alias("_arrival"),
         date.alias("Date"),
     )
-    dh, dm, ah, am = (F.col(c) for c in ("_dh", "_dm", "_ah", "_am"))
+    departure, arrival = F.col("_departure"), F.col("_arrival")
+    dh, dm, ah, am = (part for m in (departure, arrival) for part in (((m - m % 60) / 60).cast("int"), m % 60))
     wrapped = F.when(ah > 23, F.lit(0)).otherwise(ah) if wrap_mode == "zero" else F.pmod(ah, F.lit(24))
     if wrap_mode not in ("zero", "modulo"):
         raise ValueError(f"unknown wrap mode {wrap_mode!r}; use 'zero' or 'modulo'")
     base = parts.select(
         *keep_cols,
-        ((ah * 60 + am) - (dh * 60 + dm)).alias("Duration_min"),
+        (arrival - departure).alias("Duration_min"),
         F.when(dh < 24, format_clock(dh, dm)).alias("DepartureTime"),
         format_clock(wrapped, am).alias("ArrivalTime"),
         "Date",

@@ -1,15 +1,12 @@
 """Jobs that build the processed zone from the trip tables and read it back.
 
-Deliveries are applied in landing order with per-file replacement. Rather than one write per
-delivery, deliveries are grouped in waves: wave k holds the k-th delivery of every file name.
-Files never share an output folder, so applying a whole wave at once ends in the same state as
-applying its deliveries one by one, and the number of writes is the largest number of
-deliveries of any one file, not the number of deliveries.
+Deliveries replace each other per file, so after any number of them a file's output is that of its
+latest delivery. A run therefore writes each file once, whatever was delivered before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,41 +17,28 @@ from transitlake.operators.joins import lookup_join
 from transitlake.plans.workspace import checkpoint_root, new_workspace
 from transitlake.schema import ENRICHED_SCHEMA, PROCESSED_COLUMNS, RAW_COLUMNS
 from transitlake.sources.files import CSV_OPTIONS
-from transitlake.sources.sinks import INDEX_ORDER, clear_outputs, read_monthly, write_enriched, write_monthly
+from transitlake.sources.sinks import INDEX_ORDER, read_monthly, write_enriched, write_monthly
 from transitlake.sources.files import read_enriched
 from transitlake.sources.tables import TripTables, load_trip_tables
 
 
-def delivery_waves(landed: DataFrame) -> DataFrame:
-    """Each delivery with its wave: its rank among the deliveries of its file, by landing order."""
-    w = Window.partitionBy("file_name").orderBy("landed_at", "delivery_id")
-    return landed.select("delivery_id", "file_name", F.row_number().over(w).alias("wave"))
-
-
 def upsert_by_file(spark: SparkSession, tables: TripTables, processed: str, files: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
-    """Apply every delivery (or those of ``files``) to the processed zone in landing order.
+    """Bring the processed zone to the state after all deliveries (or those of ``files``) landed.
 
-    Returns the zone's rows for the applied files, read back, with the ``delivery_id`` whose
-    output each file now holds. Waves, means and owners stay distributed; only the number of
-    waves and the names of header-only deliveries (whose outputs are cleared) reach the driver.
+    Returns the zone's rows for these files, read back, with the ``delivery_id`` whose output each
+    file now holds. Other files' outputs stay as they are. The names of files that lost all their
+    lines reach the driver, nothing else.
     """
     checkpoint_root(spark)
     landed = tables.landed
     if files is not None:
         landed = landed.join(files.select("file_name"), "file_name", "left_semi")
-    waves = delivery_waves(landed).checkpoint()
+    owners = deliveries.current_deliveries(landed).checkpoint()
     bound = tables.n_deliveries
-    means = tables.trips.groupBy("delivery_id").agg(
-        F.avg("Passengers").alias("_mean_passengers"), F.count(F.lit(1)).alias("_n")
-    ).checkpoint()
-    n_waves = waves.agg(F.max("wave")).first()[0] or 0
-    for k in range(1, n_waves + 1):
-        wave = waves.where(F.col("wave") == k).select("delivery_id", F.col("file_name").alias("source_file"))
-        trips = lookup_join(tables.trips, wave, "delivery_id", small_rows=bound)
-        write_enriched(enrich(trips, n_groups=bound, means=means), processed, fmt)
-        empty = [r.source_file for r in wave.join(means, "delivery_id", "left_anti").collect()]
-        clear_outputs(spark, processed, empty, fmt)
-    owners = deliveries.current_deliveries(landed)
+    trips = lookup_join(tables.trips, owners, "delivery_id", small_rows=bound)
+    with_lines = trips.select("delivery_id").distinct()
+    emptied = [r.source_file for r in owners.join(with_lines, "delivery_id", "left_anti").collect()]
+    write_enriched(enrich(trips, n_groups=bound), processed, fmt, emptied=emptied)
     stored = read_enriched(spark, processed, fmt)
     return lookup_join(stored, owners, "source_file", small_rows=bound).select(*PROCESSED_COLUMNS, "delivery_id")
 

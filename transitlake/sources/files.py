@@ -117,9 +117,12 @@ def read_zone_text(spark: SparkSession, raw: str, paths: list[str] | None = None
 
 
 def read_enriched(spark: SparkSession, processed: str, fmt: str = "parquet") -> DataFrame:
-    """Read the processed zone back with its declared 16-column schema plus ``source_file``."""
+    """Read the processed zone back with its declared 16-column schema plus ``source_file``.
+
+    Every trip has a ``PeakHour``; a row without one only marks a file that has no lines any more.
+    """
     reader = spark.read.schema(PROCESSED_SCHEMA).option("basePath", processed)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    df = reader.format(fmt).load(processed)
+    df = reader.format(fmt).load(processed).where("PeakHour is not null")
     return df.select(*[f.name for f in PROCESSED_SCHEMA.fields])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.calendar import strict_date
-from transitlake.schema import ENRICHED_COLUMNS, PROCESSED_SCHEMA, RAW_COLUMNS
+from transitlake.schema import ENRICHED_COLUMNS, RAW_COLUMNS
 from transitlake.sources.files import CSV_OPTIONS
 
 # Order that numbers the rows of one file when an index is asked for.
@@ -51,19 +51,20 @@ def index_within(df: DataFrame, group: str, order_by, name: str = "row_index") -
     return joined.withColumn(name, index).drop("_task", "_pos", "_offset", "_first")
 
 
-def write_enriched(df: DataFrame, path: str, fmt: str = "parquet", index_by=None) -> None:
+def write_enriched(df: DataFrame, path: str, fmt: str = "parquet", index_by=None, emptied: list[str] | None = None) -> None:
     """Write enriched trips as one output folder per ``source_file``.
 
     A rewrite of a file replaces only that file's folder. Rows are clustered by file, and adaptive
     execution spreads a large file over several tasks, so the number of part files follows the data.
     Parquet keeps every value as it is; CSV can't tell empty text from NULL. With ``index_by`` a
-    leading 0-based ``row_index`` numbers the rows of each file in that order.
+    leading 0-based ``row_index`` numbers the rows of each file in that order. ``emptied`` names files
+    that now have no lines, whose earlier output is replaced as well.
     """
     cols = ENRICHED_COLUMNS
     if index_by is not None:
         df = index_within(df, "source_file", index_by)
         cols = ["row_index"] + cols
-    out = df.select(*cols, "source_file").hint("rebalance", F.col("source_file"))
+    out = _with_emptied(df.select(*cols, "source_file"), path, emptied or []).hint("rebalance", F.col("source_file"))
     _writer(out, fmt).partitionBy("source_file").save(path)
 
 
@@ -82,27 +83,15 @@ def _partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str, st
     return found
 
 
-def clear_outputs(
-    spark: SparkSession, path: str, source_files: list[str], fmt: str = "parquet", schema=PROCESSED_SCHEMA
-) -> list[str]:
-    """Replace the outputs of ``source_files`` with empty ones.
+def _with_emptied(df: DataFrame, path: str, source_files: list[str]) -> DataFrame:
+    """``df`` and a row without values for each of ``source_files`` that has an output already.
 
-    Used when the latest delivery of a file is header-only: the file now has no rows, so its
-    earlier output must not survive. Each folder is overwritten with an empty dataset by
-    Spark's writer. Returns the folders replaced.
+    An overwrite replaces only folders that it writes to. A file that now has no lines gets such a
+    row, so one write replaces any number of outputs; readers of the zone leave these rows out.
     """
-    existing = _partition_dirs(spark, path, "source_file")
-    empty = spark.createDataFrame([], schema).drop("source_file")
-    done = []
-    for name in source_files:
-        target = existing.get(name)
-        if target is not None:
-            w = empty.write.format(fmt).mode("overwrite")
-            if fmt == "csv":
-                w = w.options(**CSV_OPTIONS)
-            w.save(target)
-            done.append(target)
-    return done
+    existing = _partition_dirs(df.sparkSession, path, "source_file") if source_files else {}
+    names = [(name,) for name in source_files if name in existing]
+    return df.unionByName(df.sparkSession.createDataFrame(names, "source_file string"), allowMissingColumns=True) if names else df
 
 
 def write_monthly(df: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -132,15 +121,16 @@ def read_monthly(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
 QUARANTINE_SCHEMA = "delivery_id bigint, Date string, DepartureTime string, ArrivalTime string, reasons array<string>, source_file string"
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
+def write_quarantine(df: DataFrame, path: str, rerun: list[str] | None = None) -> None:
     """Store quarantined lines apart from the processed output, one folder per source file.
 
-    A rerun of a file replaces that file's quarantined lines only.
+    A rerun of a file replaces that file's quarantined lines only, also if it has none any more;
+    ``rerun`` names such files.
     """
-    (df.write.format("parquet").option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    (_with_emptied(df, path, rerun or []).write.format("parquet").option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("source_file").save(path))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined lines as stored, with the columns in their usual order."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", "reasons")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).where("reasons is not null").select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", "reasons")
