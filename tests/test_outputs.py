@@ -92,3 +92,19 @@ def test_each_run_replaces_the_files_that_changed(spark, scratch, monkeypatch):
         assert {(r.source_file, r.delivery_id, r["count"]) for r in got} == {(name, *of) for name, of in current.items() if of[1]}
         assert read_enriched(spark, zone).count() == rows.count()
     assert len(writes) == 2
+
+
+def test_a_broken_redelivery_leaves_the_good_one_published(spark, scratch):
+    bad = [line.replace("2023-", "23/") for line in golden.JAN]
+    landed = [(1, "a/jan.csv", 1, golden.JAN), (2, "a/feb.csv", 2, golden.FEB), (3, "a/jan.csv", 3, bad), (4, "a/mar.csv", 3, bad), (5, "a/feb.csv", 4, [])]
+    zone = f"{scratch}/published"
+    got = outputs.publish_checked(spark, _tables(spark, landed), zone, max_bad_percent=40).collect()
+    assert {r.delivery_id: (r.n_bad, r.reasons, r.published) for r in got} == {
+        1: (0, [], True), 2: (1, [], True), 3: (6, ["bad_rows"], False), 4: (6, ["bad_rows"], False), 5: (0, ["no_rows"], False)
+    }
+    stored = lambda: {(r.source_file, r["count"]) for r in read_enriched(spark, zone).groupBy("source_file").count().collect()}
+    assert stored() == {("a/jan.csv", 6), ("a/feb.csv", 3)}
+    declared = _tables(spark, landed + [(6, "a/feb.csv", 5, [])])
+    declared.landed = declared.landed.withColumn("declared_rows", F.when(F.col("delivery_id") == 6, 0).cast("bigint"))
+    outputs.publish_checked(spark, declared, zone, max_bad_percent=40)
+    assert stored() == {("a/jan.csv", 6)}

@@ -28,7 +28,7 @@ def clock_hour(c) -> Column:
 
 def clock_minute(c) -> Column:
     """Minute of a valid clock as int, else NULL."""
-    return F.right(_valid(c), F.lit(2)).try_cast("int")
+    return F.substring(_valid(c), -2, 2).try_cast("int")
 
 
 def clock_minutes(c) -> Column:

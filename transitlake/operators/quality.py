@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.calendar import strict_date
 from transitlake.functions.clock import clock_hour, clock_minute
 from transitlake.functions.names import feed_of
+from transitlake.operators.joins import lookup_join
 from transitlake.schema import RAW_COLUMNS
+from transitlake.sources.tables import TripTables
 
 # White space, the no-break spaces included.
 SPACES = "\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -29,17 +31,21 @@ def clock_parts(df: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_rows(df: DataFrame) -> DataFrame:
-    """Lines whose date or clocks cannot be read, with the failed checks in a fixed order."""
+def failed_checks() -> Column:
+    """Why a line's date or clocks cannot be read, in a fixed order; empty if they can."""
     dep_h = clock_hour("DepartureTime")
     checks = [
         ("bad_date", strict_date("Date").isNull()),
         ("bad_departure", dep_h.isNull() | (dep_h > 23)),
         ("bad_arrival", clock_hour("ArrivalTime").isNull()),
     ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def quarantine_bad_rows(df: DataFrame) -> DataFrame:
+    """Lines whose date or clocks cannot be read, with the failed checks."""
     return (
-        df.select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", reasons.alias("reasons"))
+        df.select("delivery_id", "source_file", "Date", "DepartureTime", "ArrivalTime", failed_checks().alias("reasons"))
         .where(F.size("reasons") > 0)
     )
 
@@ -98,3 +104,25 @@ def label_variants(df: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("rows"),
     )
     return grouped.where(F.size("variants") >= 2)
+
+
+def checked_deliveries(tables: TripTables, max_bad_percent: int = 5) -> DataFrame:
+    """Every delivery's failed checks, and whether it is its file's latest one without any.
+
+    A delivery fails if it has no lines although some were declared, another number of lines than
+    declared, or more than ``max_bad_percent`` per cent of lines that can't be read.
+    """
+    counts = tables.trips.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size(failed_checks()) > 0).alias("bad"))
+    rows = lookup_join(tables.landed, counts, "delivery_id", "left", small_rows=tables.n_deliveries).withColumns(
+        {"n_rows": F.coalesce("n", F.lit(0)).cast("bigint"), "n_bad": F.coalesce("bad", F.lit(0)).cast("bigint")}
+    )
+    checks = {
+        "no_rows": (F.col("n_rows") == 0) & ~F.col("declared_rows").eqNullSafe(0),
+        "row_count": F.col("declared_rows") != F.col("n_rows"),
+        "bad_rows": 100 * F.col("n_bad") > max_bad_percent * F.col("n_rows"),
+    }
+    rows = rows.withColumn("reasons", F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items()))))
+    passed = rows.where(F.size("reasons") == 0).groupBy("file_name").agg(F.max(F.struct("landed_at", "delivery_id")).getField("delivery_id").alias("_best"))
+    return rows.join(passed, "file_name", "left").select(
+        "delivery_id", "file_name", "n_rows", "n_bad", "reasons", F.col("_best").eqNullSafe(F.col("delivery_id")).alias("published")
+    )

@@ -76,8 +76,8 @@ def duration_profile(df: DataFrame, keys) -> DataFrame:
     One scan reduces the trips to (group, duration, count) rows; every statistic, the median
     included, is then computed from those few rows.
     """
-    d = _duration(df).where(F.col("_duration").isNotNull())
-    counts = d.groupBy(*keys, "_duration").agg(F.count(F.lit(1)).alias("_c"))
+    # Trips without a duration count 0 and go after the grouping, so the clocks are read only once.
+    counts = _duration(df).groupBy(*keys, "_duration").agg(F.count("_duration").alias("_c")).where("_c > 0")
     running = Window.partitionBy(*keys).orderBy("_duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     cum = counts.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)})

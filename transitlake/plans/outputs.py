@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlake.functions.names import MONTHLY_NAME, covered_month, covered_year
-from transitlake.operators import deliveries, duties, graph, journeys, repair, reports, trends
+from transitlake.operators import deliveries, duties, graph, journeys, quality, repair, reports, trends
 from transitlake.operators.enrich import enrich
 from transitlake.operators.joins import lookup_join
 from transitlake.plans.workspace import checkpoint_root, new_workspace
@@ -48,6 +48,25 @@ def upsert_processed_by_file(spark: SparkSession, base: str) -> DataFrame:
     return upsert_by_file(spark, tables, f"{new_workspace(spark, 'upsert')}/processed")
 
 
+def publish_checked(spark: SparkSession, tables: TripTables, zone: str, max_bad_percent: int = 5) -> DataFrame:
+    """Publish each file's latest delivery that passes its checks; returns every delivery's checks.
+
+    The checks are stored before anything is published. A redelivery that fails leaves the good one
+    before it in place, and a file without a good delivery has no output.
+    """
+    checkpoint_root(spark)
+    checked = quality.checked_deliveries(tables, max_bad_percent).checkpoint()
+    chosen = checked.where("published").select("delivery_id", F.col("file_name").alias("source_file"))
+    emptied = checked.groupBy("file_name").agg(F.max(F.when(F.col("published"), F.col("n_rows"))).alias("n")).where("coalesce(n, 0) = 0")
+    trips = lookup_join(tables.trips, chosen, "delivery_id", small_rows=tables.n_deliveries)
+    write_enriched(enrich(trips, n_groups=tables.n_deliveries), zone, emptied=[r.file_name for r in emptied.select("file_name").collect()])
+    return checked
+
+
+def publish_checked_files(spark: SparkSession, base: str) -> DataFrame:
+    return publish_checked(spark, load_trip_tables(spark, base), f"{new_workspace(spark, 'published')}/published")
+
+
 def csv_sink_per_file(spark: SparkSession, base: str) -> DataFrame:
     tables = load_trip_tables(spark, base)
     return upsert_by_file(spark, tables, f"{new_workspace(spark, 'per-file')}/processed", fmt="csv").select(*PROCESSED_COLUMNS)

@@ -404,6 +404,17 @@ SELECT coalesce(ga.month_start, gb.month_start) AS month_start, coalesce(ga.Rout
        ga.d AS mean_delay_first, gb.d AS mean_delay_now
 FROM ga FULL JOIN gb ON ga.month_start = gb.month_start AND ga.Route IS NOT DISTINCT FROM gb.Route"""
 
+PUBLISH_CHECKED_FILES = """WITH b AS (
+  SELECT delivery_id, count(*) AS n, count(*) FILTER (WHERE NOT coalesce(regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(Date AS DATE) IS NOT NULL, false)
+    OR NOT coalesce(regexp_full_match(DepartureTime, '([01]?[0-9]|2[0-3]):[0-5][0-9]'), false)
+    OR NOT coalesce(regexp_full_match(ArrivalTime, '[0-9]{1,2}:[0-5][0-9]'), false)) AS bad FROM trip_records GROUP BY ALL),
+c AS (SELECT delivery_id, file_name, landed_at, coalesce(n, 0) AS n_rows, coalesce(bad, 0) AS n_bad,
+        list_filter([CASE WHEN coalesce(n, 0) = 0 AND declared_rows IS DISTINCT FROM 0 THEN 'no_rows' END,
+                     CASE WHEN declared_rows <> coalesce(n, 0) THEN 'row_count' END, CASE WHEN 100 * bad > 5 * n THEN 'bad_rows' END], lambda x: x IS NOT NULL) AS reasons
+      FROM landed_files LEFT JOIN b USING (delivery_id)),
+g AS (SELECT delivery_id FROM c WHERE len(reasons) = 0 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) = 1)
+SELECT c.delivery_id, file_name, n_rows, n_bad, reasons, g.delivery_id IS NOT NULL AS published FROM c LEFT JOIN g USING (delivery_id)"""
+
 _EDGE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 LABEL_VARIANTS = f"""WITH u AS (
