@@ -54,3 +54,27 @@ def test_repeated_rows_and_long_texts(spark, monkeypatch):
     rows = [(1, "a" + long), (1, long[1_048_000:1_049_500]), (None, "copy " * 100), (None, "copy " * 100)]
     got = sorted((r.n_bytes, r.n_removed, r.n_spans) for r in repeats.cut_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect())
     assert got == [(500, 500, 1), (500, 500, 1), (1500, 1500, 1), (1_300_001, 1500, 1)]
+
+
+def test_a_passage_with_many_variants_is_dealt_out(spark, monkeypatch):
+    """No task compares all of them, and nothing is lost."""
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", 20_000)
+    rng, largest = random.Random(5), []
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(900))
+    texts = []
+    for _ in range(250):
+        changed = list(passage)
+        for _ in range(rng.randrange(4)):
+            changed[rng.randrange(900)] = rng.choice("xyz")
+        texts.append("".join(changed[rng.randrange(250) : 900 - rng.randrange(250)]))
+    compare = repeats._compare
+
+    def watched(slices, length):
+        largest.append(slices.groupBy("name").count().agg({"count": "max"}).first()[0])
+        return compare(slices, length)
+
+    monkeypatch.setattr(repeats, "_compare", watched)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.cut_repeats(df).collect()}
+    assert got == dict(enumerate(_slow(texts, 400)))
+    assert largest[0] < 125

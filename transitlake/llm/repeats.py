@@ -10,6 +10,7 @@ suffix arrays of its own by the difference-cover method.
 2. A name that occurs once has no repeated strings. A stretch whose bytes all occur twice is repeated
    as a whole. Of the other names, near the ends of repeated passages, one stretch of each kind goes
    on.
+   Where these are too many for one task, they are dealt out further by place and content.
 3. Tasks sort the suffixes of these and compare adjacent prefixes.
 4. What is repeated is joined to the texts again and cut out.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.suffixes import prefix_fingerprints, repeated_starts
@@ -31,13 +32,14 @@ from transitlake.plans.workspace import checkpoint_root
 LENGTH = 400
 ARRAY_BYTES = 1_000_000  # text of one suffix array; one name may take it to twice that
 GRAM = 32  # bytes that name a sampled position
+RANGES = 8  # into which the strings of a frequent name are dealt by the sampled position's place in them
 CHUNK = 1 << 20  # strings of one text that are sampled at once
 PLACE = CHUNK * 2 - 1
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def stretches(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int, bytes]]:
-    """(first string, number of strings, name of the sampled bytes, digest of all bytes) in order."""
+def stretches(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(first string, number of strings, sampled position, its name, digest of all bytes) in order."""
     window = length - GRAM + 1
     for base in range(0, len(text) - length + 1, CHUNK):
         part = text[base : base + CHUNK + length - 1]
@@ -59,8 +61,8 @@ def stretches(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int
         sampled = (np.minimum(after[:strings], before[window - 1 : window - 1 + strings]) & np.uint64(PLACE)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, sampled[1:] != sampled[:-1]])
         count = np.diff(np.append(first, strings))
-        for at, n, gram in zip(first.tolist(), count.tolist(), name[sampled[first]].view(np.int64).tolist()):
-            yield base + at, n, gram, xxhash.xxh3_128_digest(part[at : at + n + length - 1])
+        for at, n, place, gram in zip(first.tolist(), count.tolist(), sampled[first].tolist(), name[sampled[first]].view(np.int64).tolist()):
+            yield base + at, n, base + place, gram, xxhash.xxh3_128_digest(part[at : at + n + length - 1])
 
 
 def _packed(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
@@ -70,8 +72,8 @@ def _packed(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa
 
 def _sample(texts: DataFrame, length: int) -> DataFrame:
     """One row for every stretch of every text."""
-    names = ["_row", "start", "n", "name", "all"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    names = ["_row", "start", "n", "place", "name", "all"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -84,14 +86,30 @@ def _sample(texts: DataFrame, length: int) -> DataFrame:
                     held = []
         yield _packed(held, types, names)
 
-    return texts.where(F.octet_length("_text") >= length).mapInArrow(run, "_row bigint, start bigint, n int, name bigint, all binary")
+    return texts.where(F.octet_length("_text") >= length).mapInArrow(run, "_row bigint, start bigint, n int, place bigint, name bigint, all binary")
+
+
+def _dealt(length: int) -> Column:
+    """The parts of a stretch that may be compared apart: each part's strings, and bytes that all of these hold.
+
+    Equal strings have the sampled position at the same place. Strings with it in one range of places
+    overlap in most of their bytes, so equal ones also agree in ``shared`` bytes from ``common`` on.
+    """
+    wide = -(-(length - GRAM + 1) // RANGES)
+
+    def part(k: Column) -> Column:
+        last = F.col("place") - k * wide
+        low, high = F.greatest("start", last - wide + 1), F.least(F.col("start") + F.col("n") - 1, last)
+        return F.struct(low.alias("start"), (high - low + 1).cast("int").alias("n"), last.alias("common"), F.lit(length - wide + 1).alias("shared"))
+
+    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(RANGES - 1)), part), lambda p: p["n"] > 0)
 
 
 def _compare(slices: DataFrame, length: int) -> DataFrame:
     """Strings that occur twice among slices of one name, as (_row, start, n).
 
-    Names are taken together until they fill a suffix array. A single name that would need a far
-    larger one is compared by the fingerprints of its strings alone, which take less memory.
+    Names are taken together until they fill a suffix array. A part of a frequent name that would still
+    need a far larger one is compared by the fingerprints of its strings alone, which take less memory.
     """
     names, types = ["_row", "start", "n"], [pa.int64(), pa.int64(), pa.int32()]
 
@@ -142,17 +160,22 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int =
     again = sampled.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("name").checkpoint()
     sampled = sampled.join(again, "name").checkpoint()
     kinds = sampled.groupBy("name", "all").agg(
-        F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("_row", "start", "n"))
+        F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("_row", "start", "n", "place"))
     )
     whole = sampled.join(kinds.where("copies > 1").select("all"), "all", "left_semi").select("_row", "start", "n")
     # A stretch of its own may still share strings with others of its name: one of each kind is compared.
-    partly = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"))
-    unsure = kinds.join(partly.where("kinds > 1 and least = 1").select("name").checkpoint(), "name")
-    wanted = unsure.groupBy("_row").agg(F.collect_list(F.struct("name", "start", "n")).alias("wanted"))
+    partly = kinds.groupBy("name").agg(
+        F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"), (F.sum(F.col("n") + length - 1) > ARRAY_BYTES).alias("frequent")
+    )
+    unsure = kinds.join(partly.where("kinds > 1 and least = 1").select("name", "frequent").checkpoint(), "name")
+    alone = F.array(F.struct("start", "n", F.lit(0).cast("bigint").alias("common"), F.lit(0).alias("shared")))
+    parts = unsure.select("_row", "name", F.explode(F.when(F.col("frequent"), _dealt(length)).otherwise(alone)).alias("_")).select("_row", "name", "_.*")
+    wanted = parts.groupBy("_row").agg(F.collect_list(F.struct("name", "start", "n", "common", "shared")).alias("wanted"))
     # The key isn't needed here, but with it this shuffle of the texts equals that of ``cut_repeats``,
     # and Spark does it once.
+    agreed = F.xxhash64("o.name", F.expr("substring(_text, int(o.common) + 1, o.shared)"))
     slices = texts.join(wanted, "_row").select(key, "_row", "_text", F.explode("wanted").alias("o")).select(
-        "o.name", "_row", "o.start", F.expr(f"substring(_text, int(o.start) + 1, o.n + {length - 1})").alias("data"), key
+        F.when(F.col("o.shared") > 0, agreed).otherwise(F.col("o.name")).alias("name"), "_row", "o.start", F.expr(f"substring(_text, int(o.start) + 1, o.n + {length - 1})").alias("data"), key
     )
     return whole.unionByName(_compare(slices, length))
 
