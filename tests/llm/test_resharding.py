@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlake.llm import resharding
@@ -49,3 +50,15 @@ def test_shards_are_even_and_few_bytes_move(spark, scratch):
     moved = sum(r["size"] for r in after if r._old != r._shard)
     assert moved < sum(max(0, b - mean) for b in before) + 0.01 * mean
     assert resharding.reshard(df.limit(0), old, 4, 6).count() == 0
+
+
+@pytest.mark.parametrize("n", [300, 6000])
+def test_equal_texts_stay_together_if_they_fit(spark, n):
+    """At any size of the table; only the copies of one text that fill several shards are dealt out."""
+    texts = [f"text {k % (n // 3)} " * (k % 7 + 1) for k in range(n)] + ["everywhere " * 5] * n
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    old = F.pmod(F.xxhash64("text"), F.lit(4))
+    got = resharding.reshard(df, old, 4, 6).groupBy("text").agg(F.countDistinct("_shard").alias("shards")).collect()
+    assert {r.text[:4] for r in got if r.shards > 1} == {"ever"}
+    sizes = [r.size for r in resharding.reshard(df, old, 4, 6).groupBy("_shard").agg(F.sum(resharding.size_of()).alias("size")).collect()]
+    assert len(sizes) == 6 and max(sizes) < 1.02 * min(sizes)

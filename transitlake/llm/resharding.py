@@ -2,9 +2,10 @@
 
 Which shard sends how many bytes to which is solved as a minimum-cost flow from the old shards'
 sizes to the new capacities, where staying is free, so the fewest bytes move. The flow is carried
-out in blocks: documents of a shard are hashed by their text into blocks, so equal texts stay
-together, and whole blocks are dealt out. Only a block that is large next to a shard is divided
-further, by document. The driver sees sizes of blocks, whose number doesn't grow with the data.
+out in blocks: documents of a shard are hashed by their text into blocks, more and smaller ones where
+the data is large, and whole blocks are dealt out. So equal texts stay together; only copies of one
+text that outgrow a shard are divided, by document. The driver sees sizes of blocks, whose number
+doesn't grow with the data.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql.window import Window
 from transitlake.plans.workspace import new_workspace
 
 BLOCKS = 2048  # of each old shard
-FINEST = 500  # a block over this part of a shard's capacity is divided
+FINEST = 500  # blocks are made smaller than this part of a new shard
 ROW_BYTES = 16
-ROWS_PER_FILE = 50_000
+FILE_BYTES = 64 << 20
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
@@ -101,31 +102,43 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int, ke
     """``docs`` with ``_old``, ``_shard`` and ``_slot``, its gapless place in the new shard from 0.
 
     ``old_shard`` gives each row's present shard, from 0 to ``old_shards`` - 1. Equal texts of one
-    old shard stay together unless they fill more than 1/500 of a new shard. Null texts count as
+    old shard stay together unless they don't fit into a new shard. Null texts count as
     empty, repeated rows each have a slot, and an empty table gives no rows.
     """
-    block = F.pmod(F.xxhash64(F.coalesce(text, F.lit("")), F.lit(1)), F.lit(BLOCKS)).cast("int")
-    rows = docs.withColumns({"_old": old_shard.cast("int"), "_block": block, "_size": size_of(text)})
+    value = F.coalesce(text, F.lit(""))
+    rows = docs.withColumns({
+        "_old": old_shard.cast("int"), "_size": size_of(text), "_text": F.xxhash64(value, F.lit(2)),
+        "_block": F.pmod(F.xxhash64(value, F.lit(1)), F.lit(BLOCKS)).cast("int"),
+    })
     whole = rows.groupBy("_old", "_block").agg(F.sum("_size").alias("size")).collect()
-    most = max(1, sum(r.size for r in whole) // shards // FINEST)
-    parts = docs.sparkSession.createDataFrame(
-        [(r._old, r._block, -(-r["size"] // most)) for r in whole], "_old int, _block int, _parts long"
+    room = sum(r["size"] for r in whole) // shards
+    most = max(1, room // FINEST)
+    blocks = docs.sparkSession.createDataFrame(
+        [(r._old, r._block, -(-r["size"] // most), r["size"] > room) for r in whole], "_old int, _block int, _parts long, _large boolean"
     )
-    part = F.pmod(F.xxhash64(key), F.col("_parts")).cast("int")
-    rows = rows.join(F.broadcast(parts), ["_old", "_block"]).withColumn("_part", part).drop("_parts")
+    rows = rows.join(F.broadcast(blocks), ["_old", "_block"])
+    part = F.pmod("_text", "_parts")
+    if any(r["size"] > room for r in whole):
+        # Only a large block can hold a text whose copies outgrow a shard, and there are few of these.
+        outgrown = rows.where("_large").groupBy("_old", "_text").agg(F.sum("_size").alias("size")).where(F.col("size") > room).collect()
+        divided = docs.sparkSession.createDataFrame([(r._old, r._text, -(-r["size"] // most)) for r in outgrown], "_old int, _text long, _pieces long")
+        rows = rows.join(F.broadcast(divided), ["_old", "_text"], "left")
+        part = F.when(F.col("_pieces").isNull(), part).otherwise(F.col("_parts") + F.pmod(F.xxhash64(key, "_text"), "_pieces"))
+    rows = rows.withColumn("_part", part).drop("_parts", "_large", "_pieces", "_text")
     unit = ["_old", "_block", "_part"]
     counted = rows.groupBy(*unit).agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     counts = {tuple(r[c] for c in unit): r.n for r in counted}
-    placed = deal_blocks({tuple(r[c] for c in unit): r["size"] for r in counted}, shards)
-    filled: dict[int, int] = defaultdict(int)
+    sizes = {tuple(r[c] for c in unit): r["size"] for r in counted}
+    rows_in, bytes_in = defaultdict(int), defaultdict(int)
     plan = []
-    for at, shard in sorted(placed.items()):
-        plan.append((*at, shard, filled[shard]))
-        filled[shard] += counts[at]
-    moves = docs.sparkSession.createDataFrame(plan, "_old int, _block int, _part int, _shard int, _from long")
+    for at, shard in sorted(deal_blocks(sizes, shards).items()):
+        plan.append((*at, shard, rows_in[shard], bytes_in[shard] // FILE_BYTES))
+        rows_in[shard] += counts[at]
+        bytes_in[shard] += sizes[at]
+    moves = docs.sparkSession.createDataFrame(plan, "_old int, _block int, _part long, _shard int, _from long, _file long")
     # Rows travel once, to the file that their block starts in, and are numbered there by block.
     file = ["_shard", "_file"]
-    rows = rows.join(F.broadcast(moves), unit).withColumn("_file", F.floor(F.col("_from") / ROWS_PER_FILE)).repartition(*file)
+    rows = rows.join(F.broadcast(moves), unit).repartition(*file)
     slot = F.row_number().over(Window.partitionBy(*file, *unit).orderBy(key)) - 1 + F.col("_from")
     return rows.withColumn("_slot", slot.cast("long")).select(*docs.columns, "_old", "_shard", "_slot")
 
@@ -133,7 +146,7 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int, ke
 def rewrite_changed(placed: DataFrame, folder: str) -> DataFrame:
     """Write every new shard that gains or loses rows into ``folder``; the rows after that, re-read.
 
-    Files lie in ``_shard=N`` and hold about ``ROWS_PER_FILE`` rows. Shards that stay as they are
+    Files lie in ``_shard=N`` and hold about ``FILE_BYTES`` of text. Shards that stay as they are
     aren't written, and their rows are returned as they came.
     """
     pairs = placed.select("_old", "_shard").distinct().collect()  # at most old times new shards
