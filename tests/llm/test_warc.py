@@ -2,6 +2,8 @@
 
 import glob
 import gzip
+import os
+import random
 
 import pytest
 
@@ -13,7 +15,7 @@ def test_round_trip(spark, scratch):
     rows = [(1, "http://a.example/x y\r\nX: 1", "same", 0), (5, None, "same", 0), (3, "http://b.example", "same", 0), (2, "u", None, 0),
             (4, "u", "", 0), (6, "u", long, 0), (7, "u", "\r\n\r\nWARC/1.1\r\n", 0), (7, "u", "other", 0)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, payload int")
-    warc.write(df, f"{scratch}/a", records_per_file=2)
+    warc.write(df, f"{scratch}/a", file_bytes=64)
     got = sorted((int(r.page_id), r.record_type, r.payload_bytes, r.payload_digest, r.refers_to, r.payload) for r in warc.read(spark, f"{scratch}/a").collect())
     best = {h or "": max(i for i, _, other, _ in rows if (other or "") == (h or "")) for _, _, h, _ in rows}
     want = []
@@ -42,3 +44,27 @@ def test_damage_and_huge_records_are_noticed():
         list(warc.read_records(good[:-9]))
     huge = warc.record("2", "u", bytes(17 << 20), None, "2000-01-01T00:00:00Z")
     assert huge.endswith(b"\0") and [len(p) for _, _, p in warc.read_records(good + huge + good)] == [7, 17 << 20, 7]
+
+
+def test_large_files_are_shared_out_record_by_record(spark, scratch, monkeypatch):
+    rng = random.Random(2)
+    pages = [(k, f"http://a.example/{k}", rng.randbytes(rng.choice([0, 10, 300_000])).hex()) for k in range(150)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write(df, f"{scratch}/one")
+    monkeypatch.setattr(warc, "ROWS_PER_FILE", 2)
+    warc.write(df, f"{scratch}/many", file_bytes=1 << 20)
+    largest = {folder: max(os.path.getsize(f) for f in glob.glob(f"{scratch}/{folder}/part-*")) for folder in ("one", "many")}
+    assert largest["many"] < (1 << 20) + 2 * 400_000 < largest["one"]  # each row may take one record more
+    for folder in ("one", "many"):
+        read = warc.read(spark, f"{scratch}/{folder}")
+        assert read.rdd.getNumPartitions() > 1
+        got = {int(r.page_id): r.payload for r in read.where("record_type = 'response'").collect()}
+        assert all(got[k] == html.encode() for k, _, html in pages if k in got) and len(got) == len({html for *_, html in pages})
+
+
+def test_archives_of_other_writers(spark, scratch):
+    """Their gzip headers hold a time, so the file is one row."""
+    records = [gzip.decompress(warc.record(str(k), "u", b"payload %d" % k, None, "2000-01-01T00:00:00Z")) for k in range(3)]
+    with open(f"{scratch}/part-0.warc", "wb") as f:
+        f.write(b"".join(gzip.compress(r, mtime=1_000_000) for r in records))
+    assert sorted(r.payload for r in warc.read(spark, scratch).collect()) == [b"payload 0", b"payload 1", b"payload 2"]

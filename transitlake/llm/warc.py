@@ -7,6 +7,9 @@ Files are written by Spark's text writer, which commits them as a whole and work
 It ends each row with a separator byte; a gzip member ends with the top byte of its length, which
 is zero below 16 MiB, so that byte is left to the writer. A longer record is followed by an empty
 member, which ends with a zero byte too.
+
+They are read by Spark's text reader, with the header that all members share as the separator. So a
+task holds one record after another, never a file, and large files are shared out between tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +26,10 @@ from pyspark.sql import functions as F
 
 from transitlake.plans.workspace import new_workspace
 
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 256 << 20
+ROWS_PER_FILE = 64  # rows of the text writer, each with as many records as fit
+MAGIC = b"\x1f\x8b"  # the first bytes of a gzip member
+HEADER = "\b\0\0\0\0\0\0\3"  # and those after them: deflate, no name, no time
 CHUNK = 1 << 16
 END = b"\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -61,9 +67,12 @@ def record(page_id: str, url: str | None, payload: bytes, refers_to: str | None,
 
 
 def _members(data: bytes) -> Iterator[bytes]:
-    """What each gzip member holds, inflated a chunk at a time; empty members are passed over."""
+    """What each gzip member holds, inflated a chunk at a time; empty members are passed over.
+
+    The data may end with the first bytes of a member that lies elsewhere.
+    """
     view, at = memoryview(data), 0
-    while at < len(data):
+    while at < len(data) and data[at : at + 3] != MAGIC:
         unpacker, parts = zlib.decompressobj(31), []
         while not unpacker.eof:
             chunk = view[at : at + CHUNK]
@@ -100,12 +109,13 @@ def read_records(data: bytes) -> Iterator[tuple[dict[str, str], dict[str, str],
         yield headers, _headers(http), payload
 
 
-def write(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "2000-01-01T00:00:00Z", records_per_file: int = RECORDS_PER_FILE) -> None:
+def write(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "2000-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) as archives into a new ``folder``.
 
     Payloads are the html in UTF-8, null being empty. Equal payloads of at least ``least_bytes``
     are stored once; rows that repeat the largest page_id are all responses. A missing url is
-    replaced by the record's id. Other columns play no part; an empty table gives no records.
+    replaced by the record's id. A file ends with the record that takes a part of it over its share of
+    ``file_bytes``. Other columns play no part; an empty table gives no records.
     """
     rows = pages.select(
         F.col("page_id").cast("string").alias("id"), "page_id", F.col("url").cast("string").alias("url"),
@@ -119,20 +129,27 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "2000
     )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([b"".join(held)[:-1]], pa.binary())], ["members"])
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500).to_pylist()
-                members = [record(r["id"] or "", r["url"], r["payload"], r["refers_to"], date)[:-1] for r in part]
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+            for page, url, payload, refers_to in zip(*batch.columns):
+                held.append(record(page.as_py() or "", url.as_py(), payload.as_py(), refers_to.as_py(), date))
+                size += len(held[-1])
+                if size >= file_bytes // ROWS_PER_FILE:
+                    yield row()
+                    held, size = [], 0
+        if held:
+            yield row()
 
-    members = linked.mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).option("compression", "none").text(folder)
+    members = linked.mapInArrow(pack, "members binary").select(F.col("members").cast("string"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", ROWS_PER_FILE).option("compression", "none").text(folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id string, url, record_type, payload_bytes, payload_digest, refers_to, payload) of each record.
 
-    A revisit has the length and digest of the full payload but no payload of its own.
+    A revisit has the length and digest of the full payload but no payload of its own. An empty folder
+    gives no rows. Archives by other writers are read too, those with other gzip headers file by file.
     """
     names = "page_id string, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, payload binary"
 
@@ -143,7 +160,10 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for data in batch.column(0):
                 held = []
-                for headers, http, payload in read_records(data.as_py()):
+                member = data.as_py()
+                # What follows a separator lacks it and the bytes before; the start of a file lacks nothing.
+                member = member if member.startswith(MAGIC) else MAGIC + HEADER.encode() + member
+                for headers, http, payload in read_records(member):
                     revisit = headers["warc-type"] == "revisit"
                     held.append((
                         page(headers["warc-record-id"]), headers["warc-target-uri"], headers["warc-type"], int(http["content-length"]),
@@ -155,8 +175,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], columns)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select("content").mapInArrow(unpack, names)
+    members = spark.read.option("lineSep", HEADER).option("pathGlobFilter", "part-*").text(folder)
+    return members.select(F.col("value").cast("binary")).mapInArrow(unpack, names)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
