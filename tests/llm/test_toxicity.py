@@ -33,6 +33,7 @@ def test_held_out_accuracy(spark):
     got = {r.doc_id: r.score for r in toxicity.score(docs, net).collect()}
     assert len(truth) > 200 and len(got) == len({r[0] for r in rows} | {-1, -2, -3, None})
     assert sum((got[k] >= 0.5) == y for k, y in truth.items()) / len(truth) > 0.97
+    assert sum(got[k] >= 0.5 for k, y in truth.items() if y) >= 0.9 * sum(truth.values())
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 1
     assert kept.count() == len(rows) + len(odd) - sum(s >= 0.5 for k, s in got.items() if k is not None)
@@ -43,3 +44,12 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.without_toxic(docs, none).count() == 2
     assert toxicity.without_toxic(docs.limit(0), none).count() == 0
+
+
+def test_recall_on_stored_documents(spark, data_dir):
+    """Nine in ten held-out toxic documents are found, and few others are taken for such."""
+    folder = f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic in (0, 1)")
+    judged = toxicity.document_scores(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic", "predicted").count().collect()
+    n = {(r.toxic, r.predicted): r["count"] for r in judged}
+    assert n[1, 1] >= 9 * n.get((1, 0), 0) and n.get((0, 1), 0) <= 0.02 * n[0, 0], n

@@ -6,8 +6,9 @@ words wide run over the text, each keeps its highest response, and these give on
 
 The classifier is fitted on the driver to a bounded sample: at most ``SAMPLE_ROWS`` labelled texts
 of each class, each of at most ``SAMPLE_BYTES`` bytes. Scoring covers every whole text. What counts
-as toxic differs between languages, so the logit's threshold is set for each language on rows kept
-out of the fitting; the language is judged from the text's function words alone.
+as toxic differs between languages, so the logit's threshold is set for each language. The logits for
+that come from networks that didn't see the texts: the sample is cut into ``PARTS``, and each part is
+judged by a network fitted to the others. The language is judged from the text's function words alone.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from transitlake.llm.texts import WORD_BYTES, map_texts
 
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 20_000
-LEAST_TEXTS = 4  # a word or stem in fewer sampled texts gets no row of its own
+LEAST_TEXTS = 3  # a word or stem in fewer sampled texts gets no row of its own
 STEM_BYTES = 5
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 CACHED_WORDS = 100_000
 EPOCHS, RATE = 5, 0.05
+PARTS = 3
+MISSED_COST = 2  # of a toxic text under the threshold, next to a clean one above it
 TRUST = 20  # toxic rows at which a language's own threshold counts as much as the common one
 
 # Frequent function words that tell the languages apart.
@@ -64,6 +67,10 @@ class Classifier:
     offset: float
     threshold: dict[int, float]
 
+    def numbered(self, text: np.ndarray) -> np.ndarray:
+        """The embedding rows of a hashed text."""
+        return np.array([self.rows.get(h, 0) for h in text.ravel().tolist()], np.int32).reshape(-1, 2)
+
     def respond(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Embedded words, the place of each filter's highest response, and these responses."""
         n = max(1, len(ids))
@@ -103,36 +110,45 @@ class Classifier:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, weights: np.ndarray, seed: int = 7) -> Classifier:
-    """Train on hashed texts; one in five is kept out to set the thresholds, counted by ``weights``."""
+    """Train on hashed texts and set the thresholds, for which texts are counted by ``weights``."""
+    part = np.random.default_rng(seed).permutation(len(texts)) % PARTS
+    logits = np.zeros(len(texts))
+    for k in range(PARTS):
+        others = _trained([t for t, p in zip(texts, part) if p != k], labels[part != k], seed)
+        logits[part == k] = [others.logit(others.numbered(t)) for t, p in zip(texts, part) if p == k]
+    net = _trained(texts, labels, seed)
+    weights = weights * np.where(labels == 1, MISSED_COST, 1)
+    net.threshold[-1] = _threshold(logits, labels, weights, 0.0)
+    for language in np.unique(languages):
+        of = languages == language
+        own = _threshold(logits[of], labels[of], weights[of], net.threshold[-1])
+        # Few toxic rows say little about where a language's cut lies, so they move it little.
+        trust = np.sum(labels[of]) / (np.sum(labels[of]) + TRUST)
+        net.threshold[int(language)] = float(trust * own + (1 - trust) * net.threshold[-1])
+    return net
+
+
+def _trained(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> Classifier:
+    """A network fitted to all of the texts, without thresholds."""
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
-    held, used = order[: len(order) // 5], order[len(order) // 5 :]
-    seen = {y: Counter(h for k in used if labels[k] == y for h in np.unique(texts[k]).tolist()) for y in (0, 1)}
+    seen = {y: Counter(h for t, label in zip(texts, labels) if label == y for h in np.unique(t).tolist()) for y in (0, 1)}
     common = sorted(h for h in seen[0] | seen[1] if seen[0][h] + seen[1][h] >= LEAST_TEXTS)
     rows = {h: k + 1 for k, h in enumerate(common)}
     embedding = rng.normal(0, 0.05, (len(rows) + 1, SIZE)).astype(np.float32)
     embedding[0] = 0
     # The first dimension starts at the word's log-odds, and each filter by reading that.
-    share = [sum(labels[used] == y) + 1 for y in (0, 1)]
+    share = [sum(labels == y) + 1 for y in (0, 1)]
     embedding[1:, 0] = [np.log((seen[1][h] + 0.5) / share[1] * share[0] / (seen[0][h] + 0.5)) / 2 for h in common]
     filters = {w: rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
     for w in WIDTHS:
         filters[w][:, 0] += 1 / w
     count = len(WIDTHS) * FILTERS
     net = Classifier(rows, embedding, filters, np.full(count, -1, np.float32), np.full(count, 1 / count, np.float32), -1.0, {})
-    ids = [np.array([rows.get(h, 0) for h in t.ravel().tolist()], np.int32).reshape(-1, 2) for t in texts]
+    ids = [net.numbered(t) for t in texts]
     for epoch in range(EPOCHS):
         rate = RATE / (1 + epoch)
-        for k in rng.permutation(used):
+        for k in rng.permutation(len(texts)):
             _step(net, ids[k], labels[k], rate)
-    logits = np.array([net.logit(ids[k]) for k in held])
-    net.threshold[-1] = _threshold(logits, labels[held], weights[held], 0.0)
-    for language in np.unique(languages):
-        of = languages[held] == language
-        own = _threshold(logits[of], labels[held][of], weights[held][of], net.threshold[-1])
-        # Few toxic rows say little about where a language's cut lies, so they move it little.
-        trust = np.sum(labels[held][of]) / (np.sum(labels[held][of]) + TRUST)
-        net.threshold[int(language)] = float(trust * own + (1 - trust) * net.threshold[-1])
     return net
 
 
