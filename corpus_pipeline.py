@@ -2,7 +2,7 @@
 
 Each stage takes (session, documents, table folder) and returns the documents it keeps, with all
 their columns; its result is stored as Parquet and read again as the next stage's input. The last
-stage returns token ids.
+stage returns token ids and what they decode to.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids): the token ids of each document."""
-    return bpe.encode(docs, bpe.read_vocabulary())
+    """(doc_id, ids, decoded): the token ids of each document, and the text that they stand for."""
+    vocabulary = bpe.read_vocabulary()
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
 
 
 STAGES = [
