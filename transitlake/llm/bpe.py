@@ -26,7 +26,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(
     r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 CACHED_PIECES = 200_000
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
 
 
 class ByteBpe:
@@ -110,14 +110,24 @@ class ByteBpe:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return joined(self.tokens, ids)
+
+
+def joined(tokens: list[bytes] | dict[int, bytes], ids: bytes) -> bytes:
+    """The bytes that ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Tokens and ranks from the lines of a rank file: a token in base64, a space and its rank."""
+    pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 @lru_cache(maxsize=2)
 def load(vocabulary: bytes) -> ByteBpe:
-    """An encoder from the lines of a rank file: a token in base64, a space and its rank."""
-    pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in pairs})
+    """An encoder for a rank file."""
+    return ByteBpe(read_ranks(vocabulary))
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -146,8 +156,8 @@ def decode(encoded: DataFrame, vocabulary: bytes, key: str = "doc_id") -> DataFr
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        tokens = load(sent.value)
-        return lambda ids: (tokens.decode(ids),)
+        tokens = {rank: token for token, rank in read_ranks(sent.value).items()}
+        return lambda ids: (joined(tokens, ids),)
 
     return map_texts(encoded, make, "decoded binary", (key, "ids"), "ids")
 

@@ -28,7 +28,7 @@ SAMPLE_BYTES = 20_000
 LEAST_TEXTS = 3  # a word or stem in fewer sampled texts gets no row of its own
 STEM_BYTES = 5
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 EPOCHS, RATE = 5, 0.05
 PARTS = 3
 MISSED_COST = 2  # of a toxic text under the threshold, next to a clean one above it
@@ -57,9 +57,9 @@ def _language(hints: Counter) -> int:
 
 @dataclass
 class Classifier:
-    """The fitted network; ``rows`` maps a hash to its embedding, row 0 being that of the unknown."""
+    """The fitted network; the kth of the sorted ``hashes`` has row k + 1 of the embedding, others have row 0."""
 
-    rows: dict[int, int]
+    hashes: np.ndarray
     embedding: np.ndarray
     filters: dict[int, np.ndarray]  # by width: (width, SIZE, FILTERS)
     bias: np.ndarray
@@ -69,7 +69,8 @@ class Classifier:
 
     def numbered(self, text: np.ndarray) -> np.ndarray:
         """The embedding rows of a hashed text."""
-        return np.array([self.rows.get(h, 0) for h in text.ravel().tolist()], np.int32).reshape(-1, 2)
+        at = np.minimum(np.searchsorted(self.hashes, text), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == text, at + 1, 0).astype(np.int32)
 
     def respond(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Embedded words, the place of each filter's highest response, and these responses."""
@@ -89,18 +90,15 @@ class Classifier:
     def scorer(self):
         """A function from a text's bytes to its score from 0 to 1; 0.5 is the language's threshold."""
 
-        class Known(dict):
-            def __missing__(known, word: bytes) -> tuple[int, int]:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                found = self.rows.get(crc32(word), 0), self.rows.get(crc32(word[:STEM_BYTES], 1), 0)
-                known[word] = found
-                return found
-
-        known = Known()
+        known: dict[bytes, tuple[int, int]] = {}
 
         def score(text: bytes) -> tuple[float]:
             words = text.translate(WORD_BYTES).split()
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            if new := list(set(words).difference(known)):
+                found = np.array([(crc32(w), crc32(w[:STEM_BYTES], 1)) for w in new], np.uint32)
+                known.update(zip(new, map(tuple, self.numbered(found).tolist())))
             ids = np.array([known[w] for w in words], np.int32).reshape(-1, 2)
             language = _language(Counter(filter(None, map(LANGUAGE.get, words))))
             above = self.logit(ids) - self.threshold.get(language, self.threshold[-1])
@@ -133,8 +131,7 @@ def _trained(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> Classifi
     rng = np.random.default_rng(seed)
     seen = {y: Counter(h for t, label in zip(texts, labels) if label == y for h in np.unique(t).tolist()) for y in (0, 1)}
     common = sorted(h for h in seen[0] | seen[1] if seen[0][h] + seen[1][h] >= LEAST_TEXTS)
-    rows = {h: k + 1 for k, h in enumerate(common)}
-    embedding = rng.normal(0, 0.05, (len(rows) + 1, SIZE)).astype(np.float32)
+    embedding = rng.normal(0, 0.05, (len(common) + 1, SIZE)).astype(np.float32)
     embedding[0] = 0
     # The first dimension starts at the word's log-odds, and each filter by reading that.
     share = [sum(labels == y) + 1 for y in (0, 1)]
@@ -143,7 +140,8 @@ def _trained(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> Classifi
     for w in WIDTHS:
         filters[w][:, 0] += 1 / w
     count = len(WIDTHS) * FILTERS
-    net = Classifier(rows, embedding, filters, np.full(count, -1, np.float32), np.full(count, 1 / count, np.float32), -1.0, {})
+    known = np.array(common or [0], np.uint32)
+    net = Classifier(known, embedding if common else np.zeros((2, SIZE), np.float32), filters, np.full(count, -1, np.float32), np.full(count, 1 / count, np.float32), -1.0, {})
     ids = [net.numbered(t) for t in texts]
     for epoch in range(EPOCHS):
         rate = RATE / (1 + epoch)
