@@ -57,6 +57,16 @@ def test_a_text_longer_than_one_index_is_searched_whole(monkeypatch):
         assert found == {(k, at) for k, p in enumerate(patterns) for at in range(len(words)) if words[at : at + len(p)] == p}
 
 
+def test_texts_of_one_repeated_word_are_searched():
+    for period in (1, 2, 3):
+        windows = contamination.Windows([(None, " ".join("abc"[k % period] for k in range(4)).encode())], 4)
+        pattern = windows.table[0].tolist()
+        for n in range(4, 40):
+            words = [k % period + 1 for k in range(n)] + [0]
+            _, at = windows.search(np.array(words, np.int32))
+            assert sorted(at.tolist()) == [k for k in range(n) if words[k : k + 4] == pattern]
+
+
 def test_passages_are_cut_out(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame(

@@ -19,7 +19,8 @@ def _suffixes(text: np.ndarray) -> np.ndarray:
     rank, step, known = text.astype(np.int64), 1, 0
     while True:
         after = np.zeros(n, np.int64)
-        after[: n - step] = np.where(ahead[: n - step] > step, rank[step:], 0)
+        rest = max(n - step, 0)  # a repetitive text needs a last round with a step beyond its end
+        after[:rest] = np.where(ahead[:rest] > step, rank[step:], 0)
         key = rank * (int(rank.max(initial=0)) + 1) + after
         order = np.argsort(key, kind="stable")
         changed = np.r_[0, (key[order][1:] != key[order][:-1]).astype(np.int64)]
