@@ -67,6 +67,12 @@ def test_texts_of_one_repeated_word_are_searched():
             assert sorted(at.tolist()) == [k for k in range(n) if words[k : k + 4] == pattern]
 
 
+def test_a_table_of_one_repetitive_document(spark):
+    docs = spark.createDataFrame([(1, "la " * 20)], "doc_id long, text string")
+    found = contamination.find(docs, spark.createDataFrame([("song", "La, " * 12)], "item_id string, text string")).first()
+    assert (found.n_words, found.hits, found["items"]) == (20, list(range(20)), ["song"])
+
+
 def test_passages_are_cut_out(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame(
