@@ -34,3 +34,24 @@ def test_clusters_and_forecast(spark, data_dir):
     per_route = forecast.groupBy("Route").count().collect()
     assert per_route and all(r[1] == 7 for r in per_route)
     assert forecast.where(F.col("forecast_passengers") < 0).count() == 0
+
+
+def test_classifier_is_fitted_to_counted_trips(spark, monkeypatch):
+    from transitlake.operators import learn
+
+    fitted, pipeline = [], learn._pipeline
+
+    class Counting:
+        def __init__(self, reg):
+            self.inner = pipeline(reg)
+
+        def fit(self, rows):
+            fitted.append((rows.count(), rows.agg(F.sum("trips")).first()[0]))
+            return self.inner.fit(rows)
+
+    monkeypatch.setattr(learn, "_pipeline", Counting)
+    trips = [("f", f"2023-0{m}-0{d}", "Bus", r, "08:00", delay) for m in (3, 4, 5) for d in (1, 2) for r, delay in (("r1", 0), ("r2", 30)) for _ in range(20)]
+    df = spark.createDataFrame(trips, "source_file string, Date string, TransportType string, Route string, DepartureTime string, Delay int")
+    scored = learn.delay_class_predictions(df).collect()
+    assert len(scored) == 80 and all(r.predicted == r.DelayCategory for r in scored)
+    assert fitted == [(4, 80.0), (8, 160.0)]

@@ -10,12 +10,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.calendar import strict_date
 from transitlake.functions.clock import clock_hour
 from transitlake.functions.delay import LONG_DELAY, delay_category
+from transitlake.plans.workspace import checkpoint_root
 
 # Loads that a vehicle can carry; others (0, -1, 9999) are counting errors and enter no mean or forecast.
 PLAUSIBLE_LOAD = (1, 100)
@@ -74,7 +75,7 @@ def _pipeline(reg: float) -> Pipeline:
             StringIndexer(inputCols=["Route", "TransportType"], outputCols=["_route", "_type"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["_route", "_type", "hour", "weekday"], outputCols=["_r", "_t", "_h", "_w"], handleInvalid="keep"),
             VectorAssembler(inputCols=["_r", "_t", "_h", "_w"], outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg, maxIter=50, family="multinomial"),
+            LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="trips", regParam=reg, maxIter=50, family="multinomial"),
         ]
     )
 
@@ -85,30 +86,34 @@ def _predict(model, rows: DataFrame) -> DataFrame:
     return IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(out)
 
 
-def _accuracy(df: DataFrame) -> float:
-    return df.agg(F.avg((F.col("predicted") == F.col("DelayCategory")).cast("double"))).first()[0] or 0.0
+def _share_right(counted: DataFrame, predicted: Column) -> float:
+    right = F.sum(F.when(predicted == F.col("DelayCategory"), F.col("trips")).otherwise(0.0))
+    return counted.agg(right / F.sum("trips")).first()[0] or 0.0
 
 
 def delay_class_predictions(trips: DataFrame, split: str = "2023-05-01", reg: float = 0.01) -> DataFrame:
     """Train on trips before ``split``, score every trip from ``split`` on.
 
     The model is kept only if it beats always answering the most frequent class on the last
-    training month, held out; otherwise that class is the prediction.
+    training month, held out; otherwise that class is the prediction. Trips with equal features and
+    delay class are counted first and weigh as many, so training doesn't grow with the trips.
     """
+    checkpoint_root(trips.sparkSession)
     rows = classifier_rows(trips)
     train = rows.where(F.col("Date") < F.lit(split).cast("date"))
     test = rows.where(F.col("Date") >= F.lit(split).cast("date"))
-    majority = train.groupBy("DelayCategory").count().orderBy(F.desc("count"), "DelayCategory").first()[0]
-    last_month = F.add_months(F.lit(split).cast("date"), -1)
-    fit_part = train.where(F.col("Date") < last_month)
-    check_part = train.where(F.col("Date") >= last_month)
+    held_out = F.col("Date") >= F.add_months(F.lit(split).cast("date"), -1)
+    counted = train.groupBy("Route", "TransportType", "hour", "weekday", "DelayCategory", held_out.alias("held_out")).agg(
+        F.count(F.lit(1)).cast("double").alias("trips")
+    ).checkpoint()
+    majority = counted.groupBy("DelayCategory").agg(F.sum("trips").alias("n")).orderBy(F.desc("n"), "DelayCategory").first()[0]
+    fit_part, check_part = counted.where("not held_out"), counted.where("held_out")
     use_model = False
     if fit_part.limit(1).count() and check_part.limit(1).count():
         trial = _predict(_pipeline(reg).fit(fit_part), check_part)
-        base = check_part.agg(F.avg((F.col("DelayCategory") == majority).cast("double"))).first()[0] or 0.0
-        use_model = _accuracy(trial) > base
+        use_model = _share_right(trial, F.col("predicted")) > _share_right(check_part, F.lit(majority))
     if use_model:
-        scored = _predict(_pipeline(reg).fit(train), test)
+        scored = _predict(_pipeline(reg).fit(counted), test)
     else:
         scored = test.withColumn("predicted", F.lit(majority))
     return scored.select("source_file", "Route", "Date", "DelayCategory", "predicted")
