@@ -108,3 +108,12 @@ def test_a_broken_redelivery_leaves_the_good_one_published(spark, scratch):
     declared.landed = declared.landed.withColumn("declared_rows", F.when(F.col("delivery_id") == 6, 0).cast("bigint"))
     outputs.publish_checked(spark, declared, zone, max_bad_percent=40)
     assert stored() == {("a/jan.csv", 6)}
+
+
+def test_numbered_rows_are_stored_compactly(spark):
+    from transitlake.sources.sinks import index_within
+
+    rows = spark.createDataFrame([(g, v) for g in "ba" for v in (3, None, 1, 1)], "g string, v int")
+    numbered = index_within(rows, "g", ["v"])
+    assert any(path.endswith(".parquet") for path in numbered.inputFiles())
+    assert sorted((r.g, r.row_index, r.v or 0) for r in numbered.collect()) == [(g, k, v) for g in "ab" for k, v in enumerate((0, 1, 1, 3))]
