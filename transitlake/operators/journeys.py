@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.operators.repair import DAY
-from transitlake.plans.workspace import checkpoint_root
+from transitlake.plans.workspace import checkpoint_root, stored
 
 
 def useful_rides(repaired: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def earliest_arrivals(repaired: DataFrame, origin: str = "Station_1") -> DataFra
     improved in a round are left from in the next, and the search ends when none did.
     """
     checkpoint_root(repaired.sparkSession)
-    rides = useful_rides(repaired).checkpoint()
+    rides = stored(useful_rides(repaired), "rides")
     at_origin = F.lower("src") == F.lower(F.lit(origin.strip()))
     newest = rides.where(at_origin).select("Date", F.col("src").alias("station"), F.lit(0).alias("arrival_min"), F.lit(0).alias("trips_taken")).distinct().checkpoint()
     reached = newest
