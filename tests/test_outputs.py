@@ -117,3 +117,9 @@ def test_numbered_rows_are_stored_compactly(spark):
     numbered = index_within(rows, "g", ["v"])
     assert any(path.endswith(".parquet") for path in numbered.inputFiles())
     assert sorted((r.g, r.row_index, r.v or 0) for r in numbered.collect()) == [(g, k, v) for g in "ab" for k, v in enumerate((0, 1, 1, 3))]
+
+
+def test_processed_csv_is_stored_compressed(spark, scratch):
+    rows = outputs.upsert_by_file(spark, _tables(spark, [(1, "a/jan.csv", 1, golden.JAN)]), f"{scratch}/processed", fmt="csv")
+    stored = read_enriched(spark, f"{scratch}/processed", "csv")
+    assert rows.count() == len(golden.JAN) and all(f.endswith(".csv.gz") for f in stored.inputFiles())
