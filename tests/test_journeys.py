@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from transitlake.operators.journeys import earliest_arrivals, missed_connections
+from transitlake.operators.journeys import earliest_arrivals, missed_connections, useful_rides
 
 TRIP = "Date date, Route string, departure_min int, arrival_min int, DepartureStation string, ArrivalStation string, Delay int"
 DAYS = [dt.date(2023, 1, 5), dt.date(2023, 1, 6)]
@@ -74,3 +74,11 @@ def test_missed_connections(spark, max_wait):
     got = missed_connections(spark.createDataFrame(rows, TRIP), max_wait).collect()
     assert {(r.station, r.Route): (r.connections, r.missed) for r in got} == {k: (n, missed[k]) for k, n in pairs.items()}
     assert any(missed.values()) or max_wait == 0
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rides_are_dealt_out_once(spark):
+    assert _shuffles(useful_rides(spark.createDataFrame(timetable(1, 9), TRIP))) == 1

@@ -16,9 +16,9 @@ def useful_rides(repaired: DataFrame) -> DataFrame:
     """(Date, src, dst, leaves, arrives) without rides that a later departure beats or equals."""
     rides = repaired.where(F.col("Date").isNotNull() & (F.col("arrival_min") >= F.col("departure_min"))).where(
         "DepartureStation is not null and ArrivalStation is not null"
-    ).groupBy(
-        "Date", F.col("DepartureStation").alias("src"), F.col("ArrivalStation").alias("dst"), F.col("departure_min").alias("leaves")
-    ).agg(F.min("arrival_min").alias("arrives"))
+    ).select("Date", F.col("DepartureStation").alias("src"), F.col("ArrivalStation").alias("dst"), F.col("departure_min").alias("leaves"), "arrival_min")
+    # Few rides share a minute, so they are dealt out once, for the grouping and the window alike.
+    rides = rides.repartition("Date", "src", "dst").groupBy("Date", "src", "dst", "leaves").agg(F.min("arrival_min").alias("arrives"))
     later = Window.partitionBy("Date", "src", "dst").orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.col("arrives") >= F.min("arrives").over(later)
     return rides.withColumn("beaten", F.coalesce(beaten, F.lit(False))).where("not beaten").drop("beaten")
