@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from transitlake.operators.journeys import earliest_arrivals, missed_connections, useful_rides
+from transitlake.operators.journeys import earliest_arrivals, missed_connections, passenger_waiting_times, useful_rides
 
 TRIP = "Date date, Route string, departure_min int, arrival_min int, DepartureStation string, ArrivalStation string, Delay int"
 DAYS = [dt.date(2023, 1, 5), dt.date(2023, 1, 6)]
@@ -82,3 +82,7 @@ def _shuffles(df):
 
 def test_rides_are_dealt_out_once(spark):
     assert _shuffles(useful_rides(spark.createDataFrame(timetable(1, 9), TRIP))) == 1
+
+
+def test_departures_are_dealt_out_once_before_they_are_summed(spark):
+    assert _shuffles(passenger_waiting_times(spark.createDataFrame(timetable(1, 9), TRIP))) == 2
