@@ -119,6 +119,12 @@ def test_numbered_rows_are_stored_compactly(spark):
     assert sorted((r.g, r.row_index, r.v or 0) for r in numbered.collect()) == [(g, k, v) for g in "ab" for k, v in enumerate((0, 1, 1, 3))]
 
 
+def test_monthly_csv_is_stored_compressed(spark, scratch):
+    write_monthly(_tables(spark, [(1, "a/jan.csv", 1, golden.JAN)]).trips, f"{scratch}/m")
+    back = read_monthly(spark, f"{scratch}/m")
+    assert back.count() == len(golden.JAN) and all(f.endswith(".csv.gz") for f in back.inputFiles())
+
+
 def test_processed_csv_is_stored_compressed(spark, scratch):
     rows = outputs.upsert_by_file(spark, _tables(spark, [(1, "a/jan.csv", 1, golden.JAN)]), f"{scratch}/processed", fmt="csv")
     stored = read_enriched(spark, f"{scratch}/processed", "csv")
