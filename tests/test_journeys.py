@@ -56,7 +56,7 @@ def test_fewest_trips_may_reach_a_station_on_the_way_later(spark):
     assert earliest_arrivals(df, "nowhere").count() == 0
 
 
-@pytest.mark.parametrize("max_wait", [0, 30])
+@pytest.mark.parametrize("max_wait", [0, 30, 3000])
 def test_missed_connections(spark, max_wait):
     rows = timetable(7, 600)
     minute = lambda day, of_day: day.toordinal() * 1440 + of_day
@@ -86,3 +86,7 @@ def test_rides_are_dealt_out_once(spark):
 
 def test_departures_are_dealt_out_once_before_they_are_summed(spark):
     assert _shuffles(passenger_waiting_times(spark.createDataFrame(timetable(1, 9), TRIP))) == 2
+
+
+def test_connections_are_counted_after_trips_are_dealt_out_once(spark):
+    assert _shuffles(missed_connections(spark.createDataFrame(timetable(1, 9), TRIP))) == 2

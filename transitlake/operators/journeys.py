@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.operators.joins import spread
 from transitlake.operators.repair import DAY
 from transitlake.plans.workspace import checkpoint_root, stored
 
@@ -62,32 +63,37 @@ def missed_connections(repaired: DataFrame, max_wait: int = 30) -> DataFrame:
 
     A change is a departure of another route from the planned arrival on, up to ``max_wait`` minutes
     later; it is missed if it leaves before the actual arrival. No pairs are made: the departures in
-    a span of time are a difference of two running counts, which are kept per minute, so a busy
-    station costs one row per minute and route.
+    a span of time are a difference of two running counts. These start anew each day, and a span past
+    midnight has a part in each day, so trips are dealt out once, by station and day.
     """
-    leaving = repaired.select(F.col("DepartureStation").alias("station"), "Route", _minute("departure_min").alias("minute")).dropna()
+    leaving = repaired.select(F.col("DepartureStation").alias("station"), "Route", _minute("departure_min").alias("before")).dropna()
     arriving = repaired.select(
         F.col("ArrivalStation").alias("station"), "Route", _minute("arrival_min").alias("actual"), (_minute("arrival_min") - F.col("Delay")).alias("planned")
     ).dropna()
+    day_of = lambda minute: F.floor(minute / DAY)
     last = F.col("planned") + max_wait
-    late = (F.col("actual") > F.col("planned")).cast("bigint")
-    # Each arrival adds the count at the end of a span and takes off the one just before its start.
-    ends = F.explode(F.array(
-        F.struct((F.col("planned") - 1).alias("minute"), F.lit(-1).cast("bigint").alias("all"), (-late).alias("missed")),
-        F.struct(last.alias("minute"), F.lit(1).cast("bigint").alias("all"), F.lit(0).cast("bigint").alias("missed")),
-        F.struct(F.least(last, F.col("actual") - 1).alias("minute"), F.lit(0).cast("bigint").alias("all"), late.alias("missed")),
-    )).alias("_")
-    zero = F.lit(0).cast("bigint")
-    points = leaving.select("*", F.lit(1).cast("bigint").alias("left"), zero.alias("all"), zero.alias("missed")).unionByName(
-        arriving.select("station", "Route", ends).select("station", "Route", "_.*", zero.alias("left"))
-    ).groupBy("station", "Route", "minute").agg(*(F.sum(c).alias(c) for c in ("left", "all", "missed")))
-    by_minute = points.groupBy("station", "minute").agg(F.sum("left").alias("left"))
-    of_station = by_minute.select("station", "minute", F.sum("left").over(Window.partitionBy("station").orderBy("minute")).alias("of_station"))
-    of_route = F.sum("left").over(Window.partitionBy("station", "Route").orderBy("minute"))
-    others = F.col("of_station") - F.col("of_route")
-    counted = points.withColumn("of_route", of_route).where("all != 0 or missed != 0").join(of_station, ["station", "minute"])
+    spans = arriving.select("*", F.explode(F.sequence(day_of(F.col("planned")), day_of(last))).alias("day"))
+    # Each part is counted from after ``before`` to ``last``, and what is missed of it to ``missed_to``.
+    spans = spans.withColumns({
+        "before": F.greatest("planned", F.col("day") * DAY) - 1, "last": F.least(last, F.col("day") * DAY + DAY - 1),
+    }).withColumn("missed_to", F.greatest("before", F.least("last", F.col("actual") - 1)))
+    events = leaving.withColumn("day", day_of(F.col("before"))).unionByName(
+        spans.select("station", "Route", "day", "before", "last", "missed_to"), allowMissingColumns=True
+    )
+    point = lambda minute, *counts: F.struct(
+        F.col(minute).alias("minute"), *(F.lit(n).cast("bigint").alias(c) for c, n in zip(("left", "all", "missed"), counts))
+    )
+    points = F.when(F.col("last").isNull(), F.array(point("before", 1, 0, 0))).otherwise(
+        F.array(point("before", 0, -1, -1), point("last", 0, 1, 0), point("missed_to", 0, 0, 1))
+    )
+    place = ["station", "day"]
+    by_minute = spread(events, place, counted=repaired).select(*place, "Route", F.explode(points).alias("_")).groupBy(
+        *place, "Route", "_.minute"
+    ).agg(*(F.sum(f"_.{c}").alias(c) for c in ("left", "all", "missed")))
+    of_station, of_route = (F.sum("left").over(Window.partitionBy(*by).orderBy("minute")) for by in (place, [*place, "Route"]))
+    counted = by_minute.withColumn("others", of_station - of_route).where("all != 0 or missed != 0")
     return counted.groupBy("station", "Route").agg(
-        F.sum(F.col("all") * others).alias("connections"), F.sum(F.col("missed") * others).alias("missed")
+        F.sum(F.col("all") * F.col("others")).alias("connections"), F.sum(F.col("missed") * F.col("others")).alias("missed")
     ).where("connections > 0")
 
 
