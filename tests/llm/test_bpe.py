@@ -40,3 +40,11 @@ def test_table(spark, both):
     got = bpe.decode(bpe.encode(df, vocabulary), vocabulary).collect()
     assert sorted((r.doc_id, r.decoded.decode()) for r in got) == sorted((i, t or "") for i, t, _ in rows)
     assert bpe.encode(df.limit(0), vocabulary).count() == 0
+
+
+def test_pieces_are_remembered_for_one_task_only():
+    vocabulary = bpe.read_vocabulary()
+    encoder = bpe.load(vocabulary).without_pieces()
+    ids = encoder.encode(b"unheardofword")
+    assert encoder.pieces and encoder.decode(ids) == b"unheardofword"
+    assert "unheardofword" not in bpe.load(vocabulary).pieces

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
+from copy import copy
 from functools import lru_cache
 
 import ahocorasick
@@ -25,8 +27,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the vocabulary, with white space as Unicode defines it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(
     r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-CACHED_PIECES = 200_000
-CACHED_PAIRS = 300_000
+CACHED_PIECES = 100_000  # of each of two generations
+PAIR_SLOTS = 524_287  # a prime, so that pairs spread over all slots
 
 
 class ByteBpe:
@@ -42,10 +44,16 @@ class ByteBpe:
         self.found.make_automaton()
         self.shorter = [self._longest_start(token) for token in self.tokens]
         self.split = regex.compile(PATTERN).findall
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs = array("Q", bytes(8 * PAIR_SLOTS))
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def without_pieces(self) -> ByteBpe:
+        """An encoder with the same tables that remembers its own encoded pieces, from none."""
+        own = copy(self)
+        own.pieces, own.older = {}, {}
+        return own
+
     def _longest_start(self, token: bytes) -> int:
         """The longest token that ``token`` starts with, itself excluded; -1 if there is none."""
         return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), -1)
@@ -65,13 +73,13 @@ class ByteBpe:
         return parts
 
     def compatible(self, left: int, right: int) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= CACHED_PAIRS:
-                self.pairs.clear()
+        """Whether two tokens stay apart; each slot remembers the last pair that fell into it."""
+        pair = left * len(self.tokens) + right + 1
+        known = self.pairs[pair % PAIR_SLOTS]
+        if known >> 1 != pair:
             a, b = self.tokens[left], self.tokens[right]
-            known = self.pairs[left, right] = self._merged(a + b) == [a, b]
-        return known
+            known = self.pairs[pair % PAIR_SLOTS] = pair << 1 | (self._merged(a + b) == [a, b])
+        return known & 1 == 1
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split; a piece that is a token itself stays whole."""
@@ -126,7 +134,7 @@ def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def load(vocabulary: bytes) -> ByteBpe:
-    """An encoder for a rank file."""
+    """An encoder for a rank file; it stays in memory with all that it remembers."""
     return ByteBpe(read_ranks(vocabulary))
 
 
@@ -145,7 +153,8 @@ def encode(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str =
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        bpe = load(sent.value)
+        # Most of an encoder's memory are pieces, which end with the task: a worker may go on with other work.
+        bpe = load(sent.value).without_pieces()
         return lambda t: (bpe.encode(t),)
 
     return map_texts(docs, make, "ids binary", (key,), text)
